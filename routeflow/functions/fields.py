@@ -34,9 +34,13 @@ BYTE_ORDER_MARK = "﻿"
 
 
 def clean_line(value: Column) -> Column:
-    """Drop a leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(value, "^" + BYTE_ORDER_MARK, "")
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    """Drop a leading byte-order mark and one trailing carriage return.
+
+    Plain prefix and suffix tests, not regular expressions: this runs on
+    every line.
+    """
+    no_bom = F.when(value.startswith(BYTE_ORDER_MARK), F.substring(value, 2, 1 << 30)).otherwise(value)
+    return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def is_blank(line: Column) -> Column:
@@ -44,11 +48,6 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def strip_spaces(token: Column) -> Column:
-    """Remove white space (not only blanks) at both ends of a token."""
-    return F.regexp_replace(token, r"^\s+|\s+$", "")
-
-
 def head_fields(line: Column, n: int = len(HEADER_FIELDS)) -> Column:
     """Split on commas, at most ``n + 1`` parts: ``n`` fields and the rest.
 
@@ -68,13 +67,17 @@ def tail_of(parts: Column, n: int = len(HEADER_FIELDS)) -> Column:
 
 
 def read_integer(token: Column) -> Column:
-    """64-bit integer value of a token, or null if it is not a whole number."""
-    return F.when(token.rlike(INTEGER_PATTERN), strip_spaces(token).try_cast("bigint"))
+    """64-bit integer value of a token, or null if it is not a whole number.
+
+    The pattern fixes the token's form; the cast trims the white space and
+    checks the range.
+    """
+    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint"))
 
 
 def read_int32(token: Column) -> Column:
     """32-bit integer value of a token, or null."""
-    return F.when(token.rlike(INTEGER_PATTERN), strip_spaces(token).try_cast("int"))
+    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("int"))
 
 
 def read_decimal(token: Column) -> Column:
@@ -85,7 +88,7 @@ def read_decimal(token: Column) -> Column:
     """
     return F.when(
         token.rlike(DECIMAL_PATTERN),
-        F.coalesce(strip_spaces(token).try_cast("double"), F.lit(float("nan"))),
+        F.coalesce(token.try_cast("double"), F.lit(float("nan"))),
     )
 
 

@@ -54,23 +54,30 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     header fields ``o, d, uc, route`` (bigint), ``abs_demand, pct_demand``
     (double), ``n_node`` (int) — null where a field does not read as its
     type — and ``tail``, the verbatim text after the seventh comma.
+
+    The line is cleaned and split once, and the typed fields are produced by
+    a one-row ``inline`` generator. A filter on ``status`` therefore stays
+    above the generator: Catalyst cannot push it below and inline the whole
+    parse into the filter condition, which would split every line once per
+    field it tests.
     """
     cleaned = lines.withColumn(value, fx.clean_line(F.col(value)))
     parts = cleaned.withColumn("_parts", fx.head_fields(F.col(value)))
     p = F.col("_parts")
     field = {name: F.get(p, i) for i, name in enumerate(fx.HEADER_FIELDS)}
-    typed = parts.select(
-        *cleaned.columns,
+    parsed = F.struct(
+        fx.is_blank(F.col(value)).alias("_blank"),
         F.size(p).alias("_n_parts"),
         *[fx.read_integer(field[name]).alias(name) for name in fx.INTEGER_FIELDS],
         *[fx.read_decimal(field[name]).alias(name) for name in fx.DECIMAL_FIELDS],
         fx.read_int32(field["n_node"]).alias("n_node"),
         fx.tail_of(p).alias("tail"),
     )
+    typed = parts.select(*cleaned.columns, F.inline(F.array(parsed)))
     all_read = F.lit(True)
     for name in ROUTE_COLUMNS:
         all_read = all_read & F.col(name).isNotNull()
-    blank = fx.is_blank(F.col(value))
+    blank = F.col("_blank")
     missing = F.col("_n_parts") < len(fx.HEADER_FIELDS)
     valid = ~blank & ~missing & all_read & (F.col("n_node") >= 0)
     status = F.when(blank, STATUS_BLANK).when(valid, STATUS_VALID).otherwise(STATUS_REJECTED)

@@ -17,8 +17,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def route_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw route lines as ``(file, line_no, value)``."""
-    return read_table(spark, folder, "route_lines").select("file", "line_no", "value")
+    """Raw route lines as ``(file, line_no, value)``.
+
+    Parsing a line costs far more than reading it, so when the scan yields
+    fewer partitions than the cluster has cores (a small table stored as a
+    few large row groups), the lines are first spread round-robin over all
+    cores. A large table already has many more partitions than cores and is
+    read as it lies, without a shuffle.
+    """
+    lines = read_table(spark, folder, "route_lines").select("file", "line_no", "value")
+    return spread_small_input(spark, lines)
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over every core when its scan has fewer partitions than cores."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
