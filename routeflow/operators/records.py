@@ -89,22 +89,18 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return typed.select(*cleaned.columns, status.alias("status"), reason.alias("reason"), *ROUTE_COLUMNS, "tail")
 
 
-def reject_strict(classified: DataFrame, value: str = "value") -> DataFrame:
-    """Keep the valid lines and stop the job at the first invalid one.
+def strict_check(classified: DataFrame, value: str = "value") -> F.Column:
+    """A column that raises on a rejected line, naming its file and content.
 
-    Blank lines are dropped. A rejected line raises an error naming its file
-    and content, so the job fails and its write is never committed.
+    Use it where every line is evaluated — inside a generator with no filter
+    in front of it. In a filter it could be skipped: Catalyst may combine it
+    with other predicates and stop at one that is already false or null.
     """
     file_hint = F.coalesce(F.col("file").cast("string"), F.lit("?")) if "file" in classified.columns else F.lit("?")
     message = F.concat(
         F.lit("invalid route line ("), F.col("reason"), F.lit(") in "), file_hint, F.lit(": "), F.col(value)
     )
-    keep = (
-        F.when(F.col("status") == STATUS_VALID, F.lit(True))
-        .when(F.col("status") == STATUS_BLANK, F.lit(False))
-        .otherwise(F.raise_error(message).cast("boolean"))
-    )
-    return classified.where(keep)
+    return F.raise_error(message)
 
 
 def infer_column_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
