@@ -27,7 +27,6 @@ LINK_SCHEMA = (
     "n_link INT, o BIGINT, d BIGINT, route BIGINT, `order` INT, a STRING, b STRING, "
     "abs_demand DOUBLE, pct_demand DOUBLE, uc BIGINT"
 )
-_ROUTE_INPUTS = ("o", "d", "uc", "route", "abs_demand", "pct_demand", "n_node", "tail", "nodes", "tokens")
 
 
 def shape_link_table(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +67,12 @@ def routes_to_links(routes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         tokens = F.col("nodes")
     else:
         tokens = fx.all_tokens(F.col("tail"))
-    carried = [c for c in (*keep, "o", "d", "uc", "route", "abs_demand", "pct_demand", "n_node")]
-    exploded = linked.select(*carried, F.posexplode(fx.link_pairs(tokens, F.col("n_node"))).alias("pos", "_pair"))
+    carried = [*keep, "o", "d", "uc", "route", "abs_demand", "pct_demand", "n_node"]
+    # Split once in a projection under the generator; inside it the tokens
+    # would be split again for every reference.
+    tokenized = linked.select(*carried, tokens.alias("_tokens"))
+    pairs_col = fx.link_pairs(F.col("_tokens"), F.col("n_node"))
+    exploded = tokenized.select(*carried, F.posexplode(pairs_col).alias("pos", "_pair"))
     pairs = exploded.select(*carried, "pos", F.col("_pair.a").alias("a"), F.col("_pair.b").alias("b"))
     return shape_link_table(pairs, keep)
 
