@@ -75,3 +75,65 @@ def scenario_link_flows(links: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.groupBy("scenario", "year", "time_period", "a", "b").agg(
         F.sum("n_traversals").alias("n_traversals"), F.sum("flow").alias("flow")
     )
+
+
+def node_throughput(nodes_long: DataFrame, by: tuple[str, ...] = ("uc",)) -> DataFrame:
+    """Demand passing through each node: ``n_visits`` and ``demand`` per ``(node, *by)``.
+
+    ``nodes_long`` has one row per node of each route (see
+    :func:`~routeflow.operators.links.nodes_to_long`). A route that visits a
+    node twice counts twice, as its links do.
+    """
+    return nodes_long.groupBy("node", *by).agg(
+        F.count(F.lit(1)).alias("n_visits"), F.sum("abs_demand").alias("demand")
+    )
+
+
+def zone_trip_ends(routes: DataFrame) -> DataFrame:
+    """Per zone and user class: routes and trips that start there and that end there.
+
+    Each route gives two rows, one for its origin and one for its destination,
+    which are summed together in one aggregate (no join).
+    """
+    ends = routes.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("o").alias("zone"), F.lit(1).alias("_from"), F.col("abs_demand").alias("_trips")),
+                F.struct(F.col("d").alias("zone"), F.lit(0).alias("_from"), F.col("abs_demand").alias("_trips")),
+            )
+        ).alias("_end"),
+        "uc",
+    ).select("_end.*", "uc")
+    origin = F.col("_from") == 1
+    return ends.groupBy("zone", "uc").agg(
+        F.count(F.when(origin, 1)).alias("n_routes_from"),
+        F.coalesce(F.sum(F.when(origin, F.col("_trips"))), F.lit(0.0)).alias("trips_from"),
+        F.count(F.when(~origin, 1)).alias("n_routes_to"),
+        F.coalesce(F.sum(F.when(~origin, F.col("_trips"))), F.lit(0.0)).alias("trips_to"),
+    )
+
+
+# Largest gap between a pair's summed route shares and a whole (100, or 1 when
+# shares are fractions) that rounding of each share to two decimals explains.
+SHARE_ROUNDING_PER_ROUTE = 0.005
+
+
+def od_share_consistency(routes: DataFrame) -> DataFrame:
+    """Origin-destination pairs whose route shares do not add up to a whole.
+
+    Per ``(file, o, d, uc)`` the route shares ``pct_demand`` should sum to 100
+    (or to 1 when a file keeps shares as fractions: every share of the pair
+    at most 1), up to rounding of each share to two decimals. Output the pairs
+    whose sum misses by more than that, with the sum, the whole expected and
+    the routes.
+    """
+    per_pair = routes.groupBy("file", "o", "d", "uc").agg(
+        F.count(F.lit(1)).alias("n_routes"),
+        F.sum("pct_demand").alias("pct_total"),
+        F.max("pct_demand").alias("_max_share"),
+    )
+    whole = F.when(F.col("_max_share") <= 1.0, F.lit(1.0)).otherwise(F.lit(100.0))
+    tolerance = F.col("n_routes") * F.lit(SHARE_ROUNDING_PER_ROUTE) * whole / 100.0 + F.lit(1e-9)
+    checked = per_pair.select("file", "o", "d", "uc", "n_routes", "pct_total", whole.alias("pct_whole"), tolerance.alias("_tol"))
+    off = F.abs(F.col("pct_total") - F.col("pct_whole")) > F.col("_tol")
+    return checked.where(off | F.col("pct_total").isNull() | F.isnan("pct_total")).drop("_tol")

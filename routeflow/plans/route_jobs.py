@@ -152,6 +152,21 @@ def scenario_link_flows(spark: SparkSession, folder: str) -> DataFrame:
     return flows.scenario_link_flows(links, tables.route_files(spark, folder))
 
 
+
+def node_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand through each network node per user class, over every valid route."""
+    return flows.node_throughput(nodes_to_long(routes.node_sequence(_routes(spark, folder))))
+
+
+def zone_trip_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and user class: routes and trips starting and ending there."""
+    return flows.zone_trip_ends(_routes(spark, folder))
+
+
+def od_share_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination pairs of a file whose route shares do not add up to a whole."""
+    return flows.od_share_consistency(_routes(spark, folder))
+
 # Reference SQL (DuckDB) stating what the jobs above return, over the tables
 # registered as views under their names. The shared part classifies every
 # line of route_lines as the library does.
@@ -382,3 +397,39 @@ WHERE NOT coalesce(
   OR ("order" = n_link AND regexp_matches(b, '^\s*[+-]?\d+\s*$')
      AND TRY_CAST(regexp_replace(b, '^\s+|\s+$', '', 'g') AS BIGINT) = d), false)"""
 )
+
+NODE_THROUGHPUT_SQL = (
+    "WITH " + CLASSIFIED_LINES_SQL
+    + """SELECT node, uc, count(*) AS n_visits, sum(abs_demand) AS demand
+FROM (SELECT uc, abs_demand, t[i] AS node
+      FROM (SELECT *, string_split(tail, ',') AS t FROM routes) r,
+           unnest(generate_series(1, least(n_node, len(t)))) AS g(i)) v
+GROUP BY node, uc"""
+)
+
+ZONE_TRIP_ENDS_SQL = (
+    "WITH " + CLASSIFIED_LINES_SQL
+    + """, ends AS (
+  SELECT o AS zone, uc, 1 AS from_here, abs_demand FROM routes
+  UNION ALL
+  SELECT d AS zone, uc, 0 AS from_here, abs_demand FROM routes
+)
+SELECT zone, uc,
+       count(*) FILTER (WHERE from_here = 1) AS n_routes_from,
+       coalesce(sum(abs_demand) FILTER (WHERE from_here = 1), 0.0) AS trips_from,
+       count(*) FILTER (WHERE from_here = 0) AS n_routes_to,
+       coalesce(sum(abs_demand) FILTER (WHERE from_here = 0), 0.0) AS trips_to
+FROM ends GROUP BY zone, uc"""
+)
+
+OD_SHARE_CONSISTENCY_SQL = (
+    "WITH " + CLASSIFIED_LINES_SQL
+    + """, pairs AS (
+  SELECT file, o, d, uc, count(*) AS n_routes, sum(pct_demand) AS pct_total,
+         CASE WHEN max(pct_demand) <= 1.0 THEN 1.0 ELSE 100.0 END AS pct_whole
+  FROM routes GROUP BY file, o, d, uc
+)
+SELECT file, o, d, uc, n_routes, pct_total, pct_whole FROM pairs
+WHERE abs(pct_total - pct_whole) > n_routes * 0.005 * pct_whole / 100.0 + 1e-9
+   OR pct_total IS NULL OR isnan(pct_total)"""
+)

@@ -27,6 +27,9 @@ CASES = [
     (route_jobs.manifest_reconciliation, route_jobs.MANIFEST_RECONCILIATION_SQL),
     (route_jobs.file_ingest_summary, route_jobs.FILE_INGEST_SUMMARY_SQL),
     (route_jobs.scenario_link_flows, route_jobs.SCENARIO_LINK_FLOWS_SQL),
+    (route_jobs.node_throughput, route_jobs.NODE_THROUGHPUT_SQL),
+    (route_jobs.zone_trip_ends, route_jobs.ZONE_TRIP_ENDS_SQL),
+    (route_jobs.od_share_consistency, route_jobs.OD_SHARE_CONSISTENCY_SQL),
     (store_jobs.node_table_to_links, store_jobs.NODE_TABLE_LINKS_SQL),
     (store_jobs.node_table_gaps, store_jobs.NODE_TABLE_GAPS_SQL),
     (store_jobs.union_link_tables, store_jobs.UNION_LINK_TABLES_SQL),
