@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import bounded_broadcast
+
 
 def link_flows(links: DataFrame, by: tuple[str, ...] = ("uc",)) -> DataFrame:
     """Demand on each directed link: ``n_traversals`` and ``flow`` per ``(a, b, *by)``.
@@ -66,11 +68,13 @@ def scenario_link_flows(links: DataFrame, manifest: DataFrame) -> DataFrame:
     ``links`` carries ``file``. Each file's links are first summed per
     ``(file, a, b)`` (a partial aggregate in every task), and only then
     joined to the manifest, so the join sees one row per file and link
-    rather than one per traversal. Files missing from the manifest are left
-    out; user classes and versions are added together.
+    rather than one per traversal. The manifest has one row per file and is
+    broadcast behind a size check, so a file with a large share of the links
+    is never gathered into one join task. Files missing from the manifest
+    are left out; user classes and versions are added together.
     """
     per_file = link_flows(links, by=("file",))
-    runs = manifest.select("file", "scenario", "year", "time_period")
+    runs = bounded_broadcast(manifest.select("file", "scenario", "year", "time_period"))
     joined = per_file.join(runs, "file", "inner")
     return joined.groupBy("scenario", "year", "time_period", "a", "b").agg(
         F.sum("n_traversals").alias("n_traversals"), F.sum("flow").alias("flow")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import bounded_broadcast
 from .records import STATUS_BLANK, STATUS_REJECTED, STATUS_VALID
-from .routes import first_line_user_class
 
 
 def manifest_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -68,18 +68,10 @@ def file_user_class_conflicts(manifest: DataFrame, routes: DataFrame, order: str
     per_file = routes.groupBy("file").agg(
         F.min_by("uc", order).alias("first_uc"), F.count_distinct("uc").alias("n_classes")
     )
-    labels = manifest.select("file", "uc_label")
+    labels = bounded_broadcast(manifest.select("file", "uc_label"))
     joined = per_file.join(labels, "file", "left")
     conflict = (F.col("n_classes") > 1) | (
         F.col("uc_label").isNotNull() & (F.col("uc_label") != F.col("first_uc"))
     )
     return joined.where(conflict).select("file", "first_uc", "n_classes", "uc_label")
 
-
-__all__ = [
-    "manifest_reconciliation",
-    "ingest_counts",
-    "file_ingest_summary",
-    "file_user_class_conflicts",
-    "first_line_user_class",
-]

@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Partitioned writes (outcome, store key) keep one open writer per value
+    # a task meets instead of sorting the task's rows by it; past this many
+    # values in one task Spark falls back to sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 # Largest row count a size-checked broadcast will ship to every executor.
