@@ -97,13 +97,15 @@ def drop_connector_links(links: DataFrame) -> DataFrame:
     return links.where(~connector_link(links))
 
 
-def nodes_to_wide(routes: DataFrame, width: int, prefix: str = "node_") -> DataFrame:
+def nodes_to_wide(routes: DataFrame, width: int | None = None, prefix: str = "node_") -> DataFrame:
     """Spread ``nodes`` into ``width`` columns ``node_0 ..``, padded with nulls.
 
-    Positions past ``width`` are not shown. The width is fixed by the caller:
-    measuring the longest route would need a pass over all data, and a very
-    long route would widen every row.
+    Positions past ``width`` are not shown. Without a width, the longest
+    list sets it: one aggregate, one number back to the driver. Prefer a
+    fixed width on large data, as one very long route widens every row.
     """
+    if width is None:
+        width = routes.agg(F.max(F.size("nodes")).alias("w")).first()["w"] or 0
     cols = [c for c in routes.columns if c != "nodes"]
     return routes.select(*cols, *[F.get(F.col("nodes"), i).alias(f"{prefix}{i}") for i in range(width)])
 

@@ -45,7 +45,46 @@ def split_head_tail(df: DataFrame, column: str, names: Sequence[str], tail: str
     return out
 
 
-def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+# Default type of each head field; n_node is always an integer, since it
+# drives the link expansion.
+DEFAULT_TYPES = {
+    "o": "bigint", "d": "bigint", "uc": "bigint", "route": "bigint",
+    "abs_demand": "double", "pct_demand": "double", "n_node": "int",
+}
+_READERS = {
+    "bigint": fx.read_integer,
+    "int": fx.read_int32,
+    "double": fx.read_decimal,
+    "string": lambda token: token,
+}
+
+
+def resolve_types(lines: DataFrame, types: dict[str, str] | str | None, value: str = "value") -> dict[str, str]:
+    """Head-field types: the defaults, a caller's overrides, or ``"infer"``.
+
+    ``"infer"`` gives each field the narrowest type fitting all its cells
+    over every non-blank line (one aggregate; one row of ranks reaches the
+    driver). ``n_node`` stays an integer either way.
+    """
+    if types is None:
+        return dict(DEFAULT_TYPES)
+    if types == "infer":
+        ranks = field_type_ranks(lines, [], value).collect()
+        inferred = {r["field"]: r["type"] for r in ranks}
+        resolved = {**DEFAULT_TYPES, **inferred}
+    else:
+        unknown = set(types) - set(DEFAULT_TYPES)
+        if unknown:
+            raise ValueError(f"unknown head fields: {sorted(unknown)}")
+        bad = {t for t in types.values() if t not in _READERS}
+        if bad:
+            raise ValueError(f"unsupported types: {sorted(bad)}")
+        resolved = {**DEFAULT_TYPES, **types}
+    resolved["n_node"] = "int"
+    return resolved
+
+
+def classify_lines(lines: DataFrame, value: str = "value", types: dict[str, str] | str | None = None) -> DataFrame:
     """Parse and validate every line, keeping all input columns.
 
     ``value`` is replaced by the cleaned line (no byte-order mark, no trailing
@@ -54,6 +93,9 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     header fields ``o, d, uc, route`` (bigint), ``abs_demand, pct_demand``
     (double), ``n_node`` (int) — null where a field does not read as its
     type — and ``tail``, the verbatim text after the seventh comma.
+    ``types`` overrides field types (see :func:`resolve_types`): a field
+    read as ``string`` is kept verbatim and always reads, so for example
+    zones written as text become valid.
 
     The line is cleaned and split once, and the typed fields are produced by
     a one-row ``inline`` generator. A filter on ``status`` therefore stays
@@ -61,6 +103,7 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     parse into the filter condition, which would split every line once per
     field it tests.
     """
+    field_types = resolve_types(lines, types, value)
     cleaned = lines.withColumn(value, fx.clean_line(F.col(value)))
     parts = cleaned.withColumn("_parts", fx.head_fields(F.col(value)))
     p = F.col("_parts")
@@ -68,9 +111,7 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     parsed = F.struct(
         fx.is_blank(F.col(value)).alias("_blank"),
         F.size(p).alias("_n_parts"),
-        *[fx.read_integer(field[name]).alias(name) for name in fx.INTEGER_FIELDS],
-        *[fx.read_decimal(field[name]).alias(name) for name in fx.DECIMAL_FIELDS],
-        fx.read_int32(field["n_node"]).alias("n_node"),
+        *[_READERS[field_types[name]](field[name]).alias(name) for name in fx.HEADER_FIELDS],
         fx.tail_of(p).alias("tail"),
     )
     typed = parts.select(*cleaned.columns, F.inline(F.array(parsed)))

@@ -17,13 +17,15 @@ from .records import STATUS_REJECTED, STATUS_VALID, classify_lines
 ROUTE_FIELDS = ("o", "d", "uc", "route", "abs_demand", "pct_demand", "n_node")
 
 
-def parse_routes(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_routes(lines: DataFrame, value: str = "value", types: dict[str, str] | str | None = None) -> DataFrame:
     """Valid lines as typed routes: key columns, seven head fields and ``tail``.
 
-    A repeated line gives one row per occurrence.
+    A repeated line gives one row per occurrence. ``types`` overrides the
+    head fields' types, or ``"infer"`` picks the narrowest that fits (see
+    :func:`~routeflow.operators.records.resolve_types`).
     """
     keys = [c for c in lines.columns if c != value]
-    classified = classify_lines(lines, value)
+    classified = classify_lines(lines, value, types)
     return classified.where(F.col("status") == STATUS_VALID).select(*keys, *ROUTE_FIELDS, "tail")
 
 

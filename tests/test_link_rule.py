@@ -126,3 +126,39 @@ def test_token_mismatch(spark):
     routes = route_ops.parse_routes(lines_frame(spark, lines))
     got = sorted((r.line_no, r.n_tokens, r.kind) for r in route_ops.token_count_mismatch(routes).collect())
     assert got == [(1, 2, "short"), (2, 4, "surplus")]
+
+
+def test_type_overrides_and_inference(spark):
+    from routeflow.operators.records import resolve_types
+
+    lines = ["Z1,2,4,1,1,100,2,5,6,", "1,2,4,1,1,100,2,5,6,"]
+    frame = lines_frame(spark, lines)
+    assert route_ops.parse_routes(frame).count() == 1
+    text_zones = route_ops.parse_routes(frame, types={"o": "string"})
+    assert sorted(r.o for r in text_zones.collect()) == ["1", "Z1"]
+    assert dict(text_zones.dtypes)["o"] == "string"
+    inferred = resolve_types(frame, "infer")
+    assert inferred["o"] == "string" and inferred["d"] == "bigint" and inferred["n_node"] == "int"
+    assert route_ops.parse_routes(frame, types="infer").count() == 2
+    with pytest.raises(ValueError):
+        resolve_types(frame, {"zone": "string"})
+
+
+def test_wide_width_defaults_to_longest(spark):
+    from routeflow.operators.links import nodes_to_wide
+
+    seq = route_ops.node_sequence(route_ops.parse_routes(lines_frame(spark, F1_LINES)))
+    wide = nodes_to_wide(seq)
+    assert [c for c in wide.columns if c.startswith("node_")] == ["node_0", "node_1", "node_2", "node_3"]
+
+
+def test_read_route_links_gives_links_and_user_class(spark, tmp_path):
+    from helpers import write_text
+
+    from routeflow.plans import ingest
+
+    write_text(str(tmp_path / "in/a.csv"), F1_LINES)
+    write_text(str(tmp_path / "in/b.csv"), ["1,2,7,1,1,100,2,5,6,", "1,2,4,2,1,100,2,5,6,"])
+    links, classes = ingest.read_route_links(spark, str(tmp_path / "in"))
+    assert links.count() == len(F1_LINKS) + 2
+    assert {(r.file, r.uc) for r in classes.collect()} == {("a.csv", 4), ("b.csv", 7)}
