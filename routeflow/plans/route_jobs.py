@@ -167,7 +167,7 @@ def od_share_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination pairs of a file whose route shares do not add up to a whole."""
     return flows.od_share_consistency(_routes(spark, folder))
 
-# Reference SQL (DuckDB) stating what the jobs above return, over the tables
+# SQL (DuckDB) stating what the jobs above return, over the tables
 # registered as views under their names. The shared part classifies every
 # line of route_lines as the library does.
 CLASSIFIED_LINES_SQL = r"""

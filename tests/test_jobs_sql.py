@@ -1,4 +1,4 @@
-"""Every table job at sf0.01 against its reference SQL, run in DuckDB."""
+"""Every table job at sf0.01 against the SQL stating its result, run in DuckDB."""
 
 import pytest
 from helpers import bag, duckdb_result
