@@ -7,7 +7,7 @@ row repeated millions of times crosses the network as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import fields as fx
@@ -50,28 +50,35 @@ def node_table_gaps(nodes: DataFrame) -> DataFrame:
     Per ``path_id``: ``n_node`` (the largest if rows disagree), ``n_positions``
     (distinct positions), ``n_missing`` (positions in range with no row) and
     ``n_extra`` (rows beyond the first at one position, plus rows outside the
-    range). Positions are first reduced to one row each, so a path costs one
-    row per distinct position in the shuffle by path.
+    range).
+
+    With ``N`` the path's ``n_node`` and ``k`` its distinct positions inside
+    ``0 .. N - 1``: ``n_missing = max(N, 0) - k`` and ``n_extra = rows - k``.
+    Positions are first reduced to one row each; ``N`` (a per-path maximum,
+    partially aggregated in every task) is joined back to them on
+    ``path_id`` and ``k`` and the totals are summed per path. The join
+    streams a path's positions past its single ``N`` row, so no task ever
+    buffers a whole path, however many positions it has.
     """
     distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
     per_pos = distinct.groupBy("path_id", "pos").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("n_node").alias("_n_node")
     )
-    path_n_node = F.max("_n_node").over(Window.partitionBy("path_id"))
-    per_pos = per_pos.withColumn("_path_n_node", path_n_node)
+    path_n_node = per_pos.groupBy("path_id").agg(F.max("_n_node").alias("_path_n_node"))
+    placed = per_pos.join(path_n_node, "path_id")
     in_range = (F.col("pos") >= 0) & (F.col("pos") < F.col("_path_n_node"))
-    per_path = per_pos.groupBy("path_id").agg(
+    per_path = placed.groupBy("path_id").agg(
         F.max("_path_n_node").alias("n_node"),
         F.count(F.lit(1)).alias("n_positions"),
-        F.sum(F.when(in_range, 1).otherwise(0)).alias("_in_range"),
-        F.sum(F.when(in_range, F.col("_rows") - 1).otherwise(F.col("_rows"))).alias("n_extra"),
+        F.count(F.when(in_range, 1)).alias("_in_range"),
+        F.sum("_rows").alias("_rows"),
     )
     out = per_path.select(
         "path_id",
         F.col("n_node").cast("int").alias("n_node"),
         "n_positions",
         (F.greatest(F.col("n_node"), F.lit(0)).cast("bigint") - F.col("_in_range")).alias("n_missing"),
-        F.col("n_extra").cast("bigint").alias("n_extra"),
+        (F.col("_rows") - F.col("_in_range")).cast("bigint").alias("n_extra"),
     )
     return out.where((F.col("n_missing") > 0) | (F.col("n_extra") > 0))
 

@@ -55,6 +55,36 @@ def test_node_table_gaps(spark):
     assert got == {2: (4, 3, 1, 0), 4: (2, 2, 0, 1), 5: (2, 2, 1, 1)}
 
 
+
+def brute_force_gaps(rows):
+    distinct = {r for r in rows if r[-1] is not None}
+    out = {}
+    for path in {r[0] for r in distinct}:
+        mine = [r for r in distinct if r[0] == path]
+        n = max(r[-3] for r in mine)
+        positions = {r[-2] for r in mine}
+        in_range = {p for p in positions if 0 <= p < n}
+        missing = max(n, 0) - len(in_range)
+        extra = len(mine) - len(in_range)
+        if missing or extra:
+            out[path] = (n, len(positions), missing, extra)
+    return out
+
+
+def test_node_table_gaps_when_rows_disagree_on_length(spark):
+    base = ("t", 1, 2, 4, 1, 1.0, 100.0)
+    rows = node_rows()
+    # Path 6 is complete under its largest count (3) though one row declares 2.
+    rows += [(6, *base, 3, 0, "a"), (6, *base, 3, 1, "b"), (6, *base, 2, 2, "c")]
+    # Path 7: the row at position 1 declares 4, so position 2 is in range and 3 is missing.
+    rows += [(7, *base, 2, 0, "a"), (7, *base, 4, 1, "b"), (7, *base, 2, 2, "c")]
+    # Path 8 declares no nodes: every row is extra.
+    rows += [(8, *base, 0, 0, "a"), (8, *base, 0, 1, "b")]
+    df = spark.createDataFrame(rows, NODE_SCHEMA)
+    got = {r.path_id: (r.n_node, r.n_positions, r.n_missing, r.n_extra) for r in quality.node_table_gaps(df).collect()}
+    assert got == brute_force_gaps(rows)
+    assert 6 not in got and got[7] == (4, 3, 1, 0) and got[8] == (0, 2, 0, 2)
+
 def test_duplicate_lines_and_key_conflicts(spark):
     lines = [
         "1,2,4,1,1,100,2,5,6,",
