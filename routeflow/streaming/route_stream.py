@@ -3,8 +3,9 @@
 A file stream source watches the folder (recursively) and hands each new file,
 whole, to one micro-batch. Every micro-batch runs the same one-pass ingest as
 the batch job (:mod:`routeflow.plans.ingest`): valid lines become link rows,
-rejected lines go to quarantine with their line numbers. Its output goes to
-``out/rows/batch_id=<n>``, written with overwrite. The source records which
+rejected lines go to quarantine with their line numbers. Its rows go to
+``out/rows/batch_id=<n>`` and its quarantine to ``out/rejects/batch_id=<n>``,
+both written with overwrite. The source records which
 files make up batch ``n`` before the batch runs, so a batch that is run again
 after a failure or a restart holds the same files and replaces its own
 earlier output: the result has every link exactly once. Progress lives in the
@@ -18,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.links import LINK_COLUMNS, LINK_SCHEMA
-from ..operators.records import classify_lines
-from ..plans.ingest import OUTCOME_LINK, OUTCOME_REJECT, expand_lines
-from ..sources.route_text import number_lines, relative_name, split_offsets
+from ..operators.links import LINK_COLUMNS
+from ..plans.ingest import OUTCOME_LINK, QUARANTINE_SCHEMA, ROWS_SCHEMA, write_ingest
+from ..sources.route_text import relative_name
 
-_POSITION = ("file", "split_start", "split_row")
-STREAM_ROWS_SCHEMA = (
-    f"file STRING, {LINK_SCHEMA}, line_no BIGINT, value STRING, reason STRING, batch_id BIGINT, outcome STRING"
-)
+STREAM_ROWS_SCHEMA = f"{ROWS_SCHEMA}, batch_id BIGINT"
+STREAM_QUARANTINE_SCHEMA = f"{QUARANTINE_SCHEMA}, batch_id BIGINT"
 
 
 def watch_route_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,30 +41,16 @@ def watch_route_files(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def write_micro_batch(out: str, compression: str = "zstd"):
-    """The ``foreachBatch`` function: ingest one micro-batch into ``out/rows``.
+    """The ``foreachBatch`` function: ingest one micro-batch into ``out``.
 
-    Lines are numbered within the micro-batch, where the batch is a plain
-    DataFrame over whole files.
+    The batch is a plain DataFrame over whole files, so its lines are
+    numbered within it: row ids are taken once, in the single scan of the
+    batch that writes links, rejects and line positions together.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("split_row", F.monotonically_increasing_id())
-        offsets = split_offsets(batch.select(*_POSITION))
-        numbered = number_lines(expand_lines(classify_lines(batch)), offsets)
-        rows = numbered.select(
-            "outcome",
-            "file",
-            *LINK_COLUMNS,
-            F.when(F.col("outcome") == OUTCOME_REJECT, F.col("line_no")).alias("line_no"),
-            "value",
-            "reason",
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("compression", compression)
-            .partitionBy("outcome")
-            .parquet(f"{out}/rows/batch_id={batch_id}")
-        )
+        lines = batch.withColumn("split_row", F.monotonically_increasing_id())
+        write_ingest(lines, f"{out}/rows/batch_id={batch_id}", f"{out}/rejects/batch_id={batch_id}", compression)
 
     return write
 
@@ -104,5 +88,5 @@ def read_stream_links(spark: SparkSession, out: str) -> DataFrame:
 
 def read_stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """All rejected lines the stream has set aside: ``file, line_no, value, reason``."""
-    rows = spark.read.schema(STREAM_ROWS_SCHEMA).parquet(f"{out}/rows")
-    return rows.where(F.col("outcome") == OUTCOME_REJECT).select("file", "line_no", "value", "reason")
+    rejects = spark.read.schema(STREAM_QUARANTINE_SCHEMA).parquet(f"{out}/rejects")
+    return rejects.select("file", "line_no", "value", "reason")
