@@ -383,21 +383,6 @@ WHERE l.b IS NOT NULL
 GROUP BY f.scenario, f.year, f.time_period, l.a, l.b"""
 )
 
-STORED_ROUTE_LINKS_SQL = (
-    "WITH " + CLASSIFIED_LINES_SQL
-    + 'SELECT file, n_link, o, d, route, "order", a, b, abs_demand, pct_demand, uc FROM links'
-)
-
-LINKS_WITHOUT_CONNECTORS_SQL = (
-    "WITH " + CLASSIFIED_LINES_SQL
-    + r"""SELECT n_link, o, d, route, "order", a, b, abs_demand, pct_demand, uc FROM links
-WHERE NOT coalesce(
-  ("order" = 1 AND regexp_matches(a, '^\s*[+-]?\d+\s*$')
-     AND TRY_CAST(regexp_replace(a, '^\s+|\s+$', '', 'g') AS BIGINT) = o)
-  OR ("order" = n_link AND regexp_matches(b, '^\s*[+-]?\d+\s*$')
-     AND TRY_CAST(regexp_replace(b, '^\s+|\s+$', '', 'g') AS BIGINT) = d), false)"""
-)
-
 NODE_THROUGHPUT_SQL = (
     "WITH " + CLASSIFIED_LINES_SQL
     + """SELECT node, uc, count(*) AS n_visits, sum(abs_demand) AS demand

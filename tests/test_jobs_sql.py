@@ -1,4 +1,5 @@
-"""Every table job at sf0.01 against the SQL stating its result, run in DuckDB."""
+"""Every table job against the SQL stating its result, run in DuckDB: at sf0.01
+and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 from helpers import bag, duckdb_result
@@ -48,6 +49,14 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert bag(df.collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
+    df = job(spark, odd_dir)
+    columns, expected = duckdb_result(sql, odd_dir)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in columns]
+    assert bag(df.collect()) == bag(expected)
+
+
 def test_links_of_table_match_sql(spark, sf001):
     from routeflow.operators import routes as route_ops
     from routeflow.operators.links import LINK_COLUMNS, routes_to_links
