@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import fields as fx
 from ..session import bounded_broadcast
 
 
@@ -43,6 +44,25 @@ def select_link_od(links: DataFrame, a: str, b: str, route_id: tuple[str, ...])
     )
 
 
+def select_link_od_of_routes(routes: DataFrame, a: str, b: str) -> DataFrame:
+    """Select-link analysis straight from routes: per ``(o, d, uc)``, routes using ``a -> b``.
+
+    ``routes`` has one row per route occurrence with ``tail`` and
+    ``n_node``. Each route's link pairs (as :func:`~routeflow.functions.fields.link_pairs`
+    builds them) are tested inside its own row, so a route counts once
+    however often it uses the link, no link rows are generated and no
+    per-route aggregate is needed: the only shuffle is the final grouped sum,
+    which each task pre-aggregates.
+    """
+    tokenized = routes.select("o", "d", "uc", "abs_demand", "n_node", fx.all_tokens(F.col("tail")).alias("_tokens"))
+    pairs = fx.link_pairs(F.col("_tokens"), F.col("n_node"))
+    uses = F.exists(pairs, lambda p: (p["a"] == F.lit(a)) & (p["b"] == F.lit(b)))
+    hits = tokenized.where(F.array_contains("_tokens", a) & F.array_contains("_tokens", b) & uses)
+    return hits.groupBy("o", "d", "uc").agg(
+        F.count(F.lit(1)).alias("n_routes"), F.sum("abs_demand").alias("demand")
+    )
+
+
 def od_route_summary(routes: DataFrame) -> DataFrame:
     """Per ``(file, o, d, uc)``: alternative routes and their total absolute and percentage demand."""
     return routes.groupBy("file", "o", "d", "uc").agg(

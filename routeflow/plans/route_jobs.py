@@ -124,15 +124,11 @@ def link_flows(spark: SparkSession, folder: str) -> DataFrame:
 def select_link_od(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination pairs whose routes use the link :data:`SELECTED_LINK`.
 
-    Routes that do not contain both node ids are dropped before any link is
-    generated; the array test is exact, so no route using the link is lost.
+    Each route is tested for the link within its own row, so no link rows
+    are generated and the only shuffle is the grouped sum per pair and class.
     """
     a, b = SELECTED_LINK
-    candidates = _routes(spark, folder)
-    tokens = F.split(F.col("tail"), ",", -1)
-    candidates = candidates.where(F.array_contains(tokens, a) & F.array_contains(tokens, b))
-    links = routes_to_links(candidates, keep=("file", "line_no"))
-    return flows.select_link_od(links, a, b, route_id=("file", "line_no"))
+    return flows.select_link_od_of_routes(_routes(spark, folder), a, b)
 
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,3 +162,25 @@ def test_read_route_links_gives_links_and_user_class(spark, tmp_path):
     links, classes = ingest.read_route_links(spark, str(tmp_path / "in"))
     assert links.count() == len(F1_LINKS) + 2
     assert {(r.file, r.uc) for r in classes.collect()} == {("a.csv", 4), ("b.csv", 7)}
+
+
+def test_select_link_from_routes_equals_the_link_table_count(spark):
+    # Routes that use 5 -> 6 once, twice, only past their declared length,
+    # only as the cut-short last link (b is null), and in the other direction.
+    lines = [
+        "1,2,4,1,10,100,3,5,6,7,",
+        "1,2,4,2,20,100,5,5,6,5,6,7,",
+        "1,2,4,3,40,100,2,7,5,6,",
+        "1,2,4,4,80,100,3,7,5",
+        "3,4,4,1,160,100,3,6,5,7,",
+        "3,4,2,1,320,100,2,5,6,",
+        "3,4,2,1,320,100,2,5,6,",
+        " 3,4,2,2,640,100,2, 5,6,",
+    ]
+    from routeflow.operators import flows
+
+    routes = route_ops.parse_routes(lines_frame(spark, lines))
+    got = {(r.o, r.d, r.uc): (r.n_routes, r.demand) for r in flows.select_link_od_of_routes(routes, "5", "6").collect()}
+    via_links = flows.select_link_od(routes_to_links(routes, keep=("file", "line_no")), "5", "6", ("file", "line_no"))
+    assert got == {(r.o, r.d, r.uc): (r.n_routes, r.demand) for r in via_links.collect()}
+    assert got == {(1, 2, 4): (2, 30.0), (3, 4, 2): (2, 640.0)}
