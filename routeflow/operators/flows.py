@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import fields as fx
-from ..session import bounded_broadcast
+from ..session import BROADCAST_MAX_ROWS, checked_broadcast
 
 
 def link_flows(links: DataFrame, by: tuple[str, ...] = ("uc",)) -> DataFrame:
@@ -82,23 +82,30 @@ def route_length_histogram(routes: DataFrame) -> DataFrame:
     )
 
 
-def scenario_link_flows(links: DataFrame, manifest: DataFrame) -> DataFrame:
+def scenario_link_flows(
+    links: DataFrame, manifest: DataFrame, broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Link loads per scenario, forecast year and time period.
 
-    ``links`` carries ``file``. Each file's links are first summed per
-    ``(file, a, b)`` (a partial aggregate in every task), and only then
-    joined to the manifest, so the join sees one row per file and link
-    rather than one per traversal. The manifest has one row per file and is
-    broadcast behind a size check, so a file with a large share of the links
-    is never gathered into one join task. Files missing from the manifest
-    are left out; user classes and versions are added together.
+    ``links`` carries ``file``; the manifest has one row per file. When the
+    manifest passes its size check it is broadcast and each link row picks
+    up its run map-side, so a single grouped sum (pre-aggregated in every
+    task) is the only shuffle. Past the bound, each file's links are first
+    summed per ``(file, a, b)`` and only those sums are joined to the
+    manifest, so the shuffled join sees one row per file and link rather
+    than one per traversal. ``broadcast_rows`` is the manifest's size bound.
+    Files missing from the manifest are left out; user classes and versions
+    are added together.
     """
-    per_file = link_flows(links, by=("file",))
-    runs = bounded_broadcast(manifest.select("file", "scenario", "year", "time_period"))
-    joined = per_file.join(runs, "file", "inner")
-    return joined.groupBy("scenario", "year", "time_period", "a", "b").agg(
-        F.sum("n_traversals").alias("n_traversals"), F.sum("flow").alias("flow")
-    )
+    runs, broadcast = checked_broadcast(manifest.select("file", "scenario", "year", "time_period"), broadcast_rows)
+    keys = ("scenario", "year", "time_period", "a", "b")
+    if broadcast:
+        placed = links.where(F.col("b").isNotNull()).join(runs, "file", "inner")
+        return placed.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_traversals"), F.sum("abs_demand").alias("flow")
+        )
+    joined = link_flows(links, by=("file",)).join(runs, "file", "inner")
+    return joined.groupBy(*keys).agg(F.sum("n_traversals").alias("n_traversals"), F.sum("flow").alias("flow"))
 
 
 def node_throughput(nodes_long: DataFrame, by: tuple[str, ...] = ("uc",)) -> DataFrame:

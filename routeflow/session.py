@@ -62,15 +62,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/routeflow-{uuid.uuid4().hex}/{name}"
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` only if it proves to hold at most ``max_rows`` rows.
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``small`` hinted for broadcast if it proves to hold at most ``max_rows`` rows.
 
     The frame is checkpointed to the shared checkpoint folder first, which
-    cuts its lineage and means it is computed once, then counted. Past the
-    bound it is returned unhinted and the join shuffles instead, with
-    adaptive execution splitting skewed partitions.
+    cuts its lineage and means it is computed once, then counted. Returns
+    the frame and whether it was hinted, so a caller can plan differently
+    for either case. Past the bound it is returned unhinted and a join
+    shuffles instead, with adaptive execution splitting skewed partitions.
     """
     stored = small.checkpoint(eager=True)
     if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+        return F.broadcast(stored), True
+    return stored, False
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``small`` only if it proves to hold at most ``max_rows`` rows (see :func:`checked_broadcast`)."""
+    return checked_broadcast(small, max_rows)[0]

@@ -124,3 +124,16 @@ def test_flows_and_select_link(spark):
     assert got[("b", "a", 5)] == (1, 1.0)
     od = flows.select_link_od(links, "a", "b", route_id=("file", "line_no")).collect()
     assert [(r.o, r.d, r.uc, r.n_routes, r.demand) for r in od] == [(1, 2, 4, 2, 5.0)]
+
+
+def test_scenario_flows_agree_with_and_without_a_broadcast_manifest(spark, odd_dir):
+    from routeflow.operators.links import routes_to_links
+    from routeflow.sources import tables
+
+    links = routes_to_links(route_ops.parse_routes(tables.route_lines(spark, odd_dir)), keep=("file",))
+    manifest = tables.route_files(spark, odd_dir)
+    small = flows.scenario_link_flows(links, manifest)
+    large = flows.scenario_link_flows(links, manifest, broadcast_rows=0)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert bag(small.collect()) == bag(large.collect())
+    assert small.count() > 0
