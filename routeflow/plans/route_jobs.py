@@ -133,7 +133,8 @@ def select_link_od(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Files listed without lines, and files with lines that are not listed."""
-    return manifest.manifest_reconciliation(tables.route_files(spark, folder), tables.route_lines(spark, folder))
+    delivered = tables.route_lines(spark, folder, spread=False)
+    return manifest.manifest_reconciliation(tables.route_files(spark, folder), delivered)
 
 
 def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
