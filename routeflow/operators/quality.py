@@ -54,31 +54,40 @@ def node_table_gaps(nodes: DataFrame) -> DataFrame:
 
     With ``N`` the path's ``n_node`` and ``k`` its distinct positions inside
     ``0 .. N - 1``: ``n_missing = max(N, 0) - k`` and ``n_extra = rows - k``.
-    Positions are first reduced to one row each; ``N`` (a per-path maximum,
-    partially aggregated in every task) is joined back to them on
-    ``path_id`` and ``k`` and the totals are summed per path. The join
-    streams a path's positions past its single ``N`` row, so no task ever
-    buffers a whole path, however many positions it has.
+    A position below the ``n_node`` of its own rows is surely in range, as
+    ``N`` is at least that; such positions are counted per path by an
+    algebraic aggregate, pre-aggregated in every task, like ``N`` and the row
+    totals. Only the other, doubtful positions (at or past their own rows'
+    ``n_node``, which happens only where a path's rows disagree or lie out
+    of range) are joined to their path's ``N``. A long, clean path therefore
+    never crosses a join and no task holds all of its positions.
     """
     distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
     per_pos = distinct.groupBy("path_id", "pos").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("n_node").alias("_n_node")
     )
-    path_n_node = per_pos.groupBy("path_id").agg(F.max("_n_node").alias("_path_n_node"))
-    placed = per_pos.join(path_n_node, "path_id")
-    in_range = (F.col("pos") >= 0) & (F.col("pos") < F.col("_path_n_node"))
-    per_path = placed.groupBy("path_id").agg(
-        F.max("_path_n_node").alias("n_node"),
+    surely_in = (F.col("pos") >= 0) & (F.col("pos") < F.col("_n_node"))
+    per_path = per_pos.groupBy("path_id").agg(
+        F.max("_n_node").alias("n_node"),
         F.count(F.lit(1)).alias("n_positions"),
-        F.count(F.when(in_range, 1)).alias("_in_range"),
+        F.count(F.when(surely_in, 1)).alias("_surely_in"),
         F.sum("_rows").alias("_rows"),
     )
-    out = per_path.select(
+    doubtful = per_pos.where(~surely_in & (F.col("pos") >= 0)).select("path_id", "pos")
+    late_in = (
+        doubtful.join(per_path.select("path_id", "n_node"), "path_id")
+        .where(F.col("pos") < F.col("n_node"))
+        .groupBy("path_id")
+        .agg(F.count(F.lit(1)).alias("_late_in"))
+    )
+    placed = per_path.join(late_in, "path_id", "left")
+    in_range = F.col("_surely_in") + F.coalesce(F.col("_late_in"), F.lit(0))
+    out = placed.select(
         "path_id",
         F.col("n_node").cast("int").alias("n_node"),
         "n_positions",
-        (F.greatest(F.col("n_node"), F.lit(0)).cast("bigint") - F.col("_in_range")).alias("n_missing"),
-        (F.col("_rows") - F.col("_in_range")).cast("bigint").alias("n_extra"),
+        (F.greatest(F.col("n_node"), F.lit(0)).cast("bigint") - in_range).alias("n_missing"),
+        (F.col("_rows") - in_range).cast("bigint").alias("n_extra"),
     )
     return out.where((F.col("n_missing") > 0) | (F.col("n_extra") > 0))
 
