@@ -144,6 +144,34 @@ def zone_trip_ends(routes: DataFrame) -> DataFrame:
     )
 
 
+def zone_connector_loads(routes: DataFrame) -> DataFrame:
+    """Demand on the connectors joining each zone to the network, per user class.
+
+    A route's first link is an access connector when its from-node is the
+    origin zone (node id read as an integer), and its last declared link an
+    egress connector when its to-node is the destination zone; the same
+    rule as :func:`~routeflow.operators.links.connector_link`. Connectors
+    ending in a missing node (a cut-short line) carry no load. Both ends are
+    found inside the route's own row, so no link rows are generated. Output:
+    one row per ``(zone, node, direction, uc)`` with ``node`` the network
+    node the connector joins, ``direction`` 'access' or 'egress',
+    ``n_routes`` and ``demand``.
+    """
+    tokens = fx.all_tokens(F.col("tail"))
+    tokenized = routes.select("o", "d", "uc", "abs_demand", "n_node", tokens.alias("_t"))
+    t, n, m = F.col("_t"), F.col("n_node"), F.size(F.col("_t"))
+    access = (n >= 2) & (m >= 2) & (fx.read_integer(F.get(t, 0)) == F.col("o"))
+    egress = (n >= 2) & (m >= n) & (fx.read_integer(F.get(t, n - 1)) == F.col("d"))
+    ends = F.array(
+        F.when(access, F.struct(F.col("o").alias("zone"), F.get(t, 1).alias("node"), F.lit("access").alias("direction"))),
+        F.when(egress, F.struct(F.col("d").alias("zone"), F.get(t, n - 2).alias("node"), F.lit("egress").alias("direction"))),
+    )
+    found = tokenized.select("uc", "abs_demand", F.explode(F.filter(ends, lambda e: e.isNotNull())).alias("_e"))
+    return found.groupBy(
+        F.col("_e.zone").alias("zone"), F.col("_e.node").alias("node"), F.col("_e.direction").alias("direction"), "uc"
+    ).agg(F.count(F.lit(1)).alias("n_routes"), F.sum("abs_demand").alias("demand"))
+
+
 # Largest gap between a pair's summed route shares and a whole (100, or 1 when
 # shares are fractions) that rounding of each share to two decimals explains.
 SHARE_ROUNDING_PER_ROUTE = 0.005

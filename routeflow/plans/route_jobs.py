@@ -160,6 +160,11 @@ def zone_trip_ends(spark: SparkSession, folder: str) -> DataFrame:
     return flows.zone_trip_ends(_routes(spark, folder))
 
 
+def zone_connector_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand on each zone's access and egress connectors, per attached node and user class."""
+    return flows.zone_connector_loads(_routes(spark, folder))
+
+
 def od_share_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination pairs of a file whose route shares do not add up to a whole."""
     return flows.od_share_consistency(_routes(spark, folder))
@@ -404,6 +409,22 @@ SELECT zone, uc,
 FROM ends GROUP BY zone, uc"""
 )
 
+ZONE_CONNECTOR_LOADS_SQL = (
+    "WITH " + CLASSIFIED_LINES_SQL
+    + r""", tokenized AS (SELECT *, string_split(tail, ',') AS t FROM routes),
+ends AS (
+  SELECT o AS zone, t[2] AS node, 'access' AS direction, uc, abs_demand FROM tokenized
+  WHERE n_node >= 2 AND len(t) >= 2 AND regexp_matches(t[1], '^\s*[+-]?\d+\s*$')
+    AND TRY_CAST(regexp_replace(t[1], '^\s+|\s+$', '', 'g') AS BIGINT) = o
+  UNION ALL
+  SELECT d AS zone, t[n_node - 1] AS node, 'egress' AS direction, uc, abs_demand FROM tokenized
+  WHERE n_node >= 2 AND len(t) >= n_node AND regexp_matches(t[n_node], '^\s*[+-]?\d+\s*$')
+    AND TRY_CAST(regexp_replace(t[n_node], '^\s+|\s+$', '', 'g') AS BIGINT) = d
+)
+SELECT zone, node, direction, uc, count(*) AS n_routes, sum(abs_demand) AS demand
+FROM ends GROUP BY zone, node, direction, uc"""
+)
+
 OD_SHARE_CONSISTENCY_SQL = (
     "WITH " + CLASSIFIED_LINES_SQL
     + """, pairs AS (

@@ -31,6 +31,7 @@ CASES = [
     (route_jobs.node_throughput, route_jobs.NODE_THROUGHPUT_SQL),
     (route_jobs.zone_trip_ends, route_jobs.ZONE_TRIP_ENDS_SQL),
     (route_jobs.od_share_consistency, route_jobs.OD_SHARE_CONSISTENCY_SQL),
+    (route_jobs.zone_connector_loads, route_jobs.ZONE_CONNECTOR_LOADS_SQL),
     (store_jobs.node_table_to_links, store_jobs.NODE_TABLE_LINKS_SQL),
     (store_jobs.node_table_gaps, store_jobs.NODE_TABLE_GAPS_SQL),
     (store_jobs.union_link_tables, store_jobs.UNION_LINK_TABLES_SQL),

@@ -184,3 +184,42 @@ def test_select_link_from_routes_equals_the_link_table_count(spark):
     via_links = flows.select_link_od(routes_to_links(routes, keep=("file", "line_no")), "5", "6", ("file", "line_no"))
     assert got == {(r.o, r.d, r.uc): (r.n_routes, r.demand) for r in via_links.collect()}
     assert got == {(1, 2, 4): (2, 30.0), (3, 4, 2): (2, 640.0)}
+
+
+def test_zone_connector_loads_match_connector_links(spark):
+    # Access and egress connectors, a zone id written with padding, a
+    # cut-short line whose egress node is missing, a two-node route that is
+    # both, and a route whose ends are not its zones.
+    lines = [
+        "7,9,1,1,10,100,4,7,100001,100002,9,",
+        "7,9,1,2,20,100,4,007,100001,100003,9",
+        "7,9,1,3,40,100,4,7,100004,100002",
+        "7,9,2,1,80,100,2,7,9,",
+        "7,9,2,2,160,100,3,100005,100001,100002,",
+        "8,9,1,1,320,100,3, 8,100001,9,",
+    ]
+    from routeflow.operators import flows
+    from routeflow.operators.links import connector_link
+
+    routes = route_ops.parse_routes(lines_frame(spark, lines))
+    got = {
+        (r.zone, r.node, r.direction, r.uc): (r.n_routes, r.demand)
+        for r in flows.zone_connector_loads(routes).collect()
+    }
+    links = routes_to_links(routes)
+    connectors = links.where(connector_link(links) & F.col("b").isNotNull()).collect()
+    brute = {}
+    for r in connectors:
+        ends = []
+        if r.order == 1 and r.a.strip().lstrip("+-").isdigit() and int(r.a) == r.o:
+            ends.append((r.o, r.b, "access"))
+        if r.order == r.n_link and r.b.strip().lstrip("+-").isdigit() and int(r.b) == r.d:
+            ends.append((r.d, r.a, "egress"))
+        for zone, node, direction in ends:
+            n, demand = brute.get((zone, node, direction, r.uc), (0, 0.0))
+            brute[(zone, node, direction, r.uc)] = (n + 1, demand + r.abs_demand)
+    assert got == brute
+    assert got[(7, "100001", "access", 1)] == (2, 30.0)
+    assert got[(9, "100002", "egress", 1)] == (1, 10.0)
+    assert got[(7, "9", "access", 2)] == (1, 80.0) and got[(9, "7", "egress", 2)] == (1, 80.0)
+    assert got[(8, "100001", "access", 1)] == (1, 320.0)
