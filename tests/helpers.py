@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-F1_LINES = [
+# A small route file made up for the tests: routes of 1 to 4 nodes, one of
+# them revisiting nodes, and the links they give.
+SAMPLE_LINES = [
     "1,2,4,1,12.5,62.5,3,101,102,103,",
     "1,2,4,2,7.5,37.5,4,101,104,105,103,",
     "1,3,4,1,20,100,2,101,106,",
@@ -18,7 +20,7 @@ F1_LINES = [
 ]
 
 # n_link, o, d, route, order, a, b, abs_demand, pct_demand, uc
-F1_LINKS = [
+SAMPLE_LINKS = [
     (2, 1, 2, 1, 1, "101", "102", 12.5, 62.5, 4),
     (2, 1, 2, 1, 2, "102", "103", 12.5, 62.5, 4),
     (3, 1, 2, 2, 1, "101", "104", 7.5, 37.5, 4),

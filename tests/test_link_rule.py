@@ -1,7 +1,7 @@
 """The link rule on hand-derived lines: well-formed routes, edge cases, repeats."""
 
 import pytest
-from helpers import F1_LINES, F1_LINKS, bag, lines_frame
+from helpers import SAMPLE_LINES, SAMPLE_LINKS, bag, lines_frame
 from pyspark.sql import functions as F
 
 from routeflow.operators import routes as route_ops
@@ -14,9 +14,9 @@ def links_of(spark, lines):
 
 
 def test_well_formed_file(spark):
-    links = links_of(spark, F1_LINES).select(*LINK_COLUMNS)
-    assert bag(links.collect()) == bag(F1_LINKS)
-    routes = route_ops.parse_routes(lines_frame(spark, F1_LINES))
+    links = links_of(spark, SAMPLE_LINES).select(*LINK_COLUMNS)
+    assert bag(links.collect()) == bag(SAMPLE_LINKS)
+    routes = route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES))
     lengths = {r.n_node for r in route_ops.distinct_route_lengths(routes).collect()}
     assert lengths == {1, 2, 3, 4}
     first = route_ops.first_line_user_class(routes).collect()
@@ -96,7 +96,7 @@ def test_typed_head_fields(spark):
 def test_node_sequence_and_reshapes(spark):
     from routeflow.operators.links import nodes_to_long, nodes_to_wide, pair_adjacent_nodes, wide_to_long
 
-    routes = route_ops.parse_routes(lines_frame(spark, F1_LINES + ["1,2,4,3,1,100,4,5,6,"]))
+    routes = route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES + ["1,2,4,3,1,100,4,5,6,"]))
     seq = route_ops.node_sequence(routes)
     got = {r.line_no: r.nodes for r in seq.collect()}
     assert got[1] == ["101", "102", "103"]
@@ -115,7 +115,7 @@ def test_node_sequence_and_reshapes(spark):
 
 
 def test_linkless_routes_drop_out(spark):
-    routes = route_ops.parse_routes(lines_frame(spark, F1_LINES))
+    routes = route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES))
     linkless = route_ops.linkless_routes(routes).collect()
     assert [(r.o, r.d, r.n_node) for r in linkless] == [(2, 2, 1)]
     assert "tail" not in route_ops.linkless_routes(routes).columns
@@ -147,7 +147,7 @@ def test_type_overrides_and_inference(spark):
 def test_wide_width_defaults_to_longest(spark):
     from routeflow.operators.links import nodes_to_wide
 
-    seq = route_ops.node_sequence(route_ops.parse_routes(lines_frame(spark, F1_LINES)))
+    seq = route_ops.node_sequence(route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES)))
     wide = nodes_to_wide(seq)
     assert [c for c in wide.columns if c.startswith("node_")] == ["node_0", "node_1", "node_2", "node_3"]
 
@@ -157,10 +157,10 @@ def test_read_route_links_gives_links_and_user_class(spark, tmp_path):
 
     from routeflow.plans import ingest
 
-    write_text(str(tmp_path / "in/a.csv"), F1_LINES)
+    write_text(str(tmp_path / "in/a.csv"), SAMPLE_LINES)
     write_text(str(tmp_path / "in/b.csv"), ["1,2,7,1,1,100,2,5,6,", "1,2,4,2,1,100,2,5,6,"])
     links, classes = ingest.read_route_links(spark, str(tmp_path / "in"))
-    assert links.count() == len(F1_LINKS) + 2
+    assert links.count() == len(SAMPLE_LINKS) + 2
     assert {(r.file, r.uc) for r in classes.collect()} == {("a.csv", 4), ("b.csv", 7)}
 
 

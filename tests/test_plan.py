@@ -1,6 +1,6 @@
 """Physical plans: the flagship is one narrow stage with no shuffle and no Python."""
 
-from helpers import F1_LINES, write_text
+from helpers import SAMPLE_LINES, write_text
 from pyspark.sql import functions as F
 
 from routeflow.operators.links import LINK_COLUMNS
@@ -13,7 +13,7 @@ def plan_text(df) -> str:
 
 
 def test_flagship_has_no_shuffle_or_python(spark, tmp_path):
-    write_text(str(tmp_path / "in/a.csv"), F1_LINES)
+    write_text(str(tmp_path / "in/a.csv"), SAMPLE_LINES)
     links = ingest.route_file_links(spark, str(tmp_path / "in"))
     plan = plan_text(links)
     for bad in ("Exchange", "BatchEvalPython", "ArrowEvalPython", "SortMergeJoin"):

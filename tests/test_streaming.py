@@ -2,7 +2,7 @@
 
 import os
 
-from helpers import F1_LINES, F1_LINKS, bag, write_text
+from helpers import SAMPLE_LINES, SAMPLE_LINKS, bag, write_text
 
 from routeflow.operators.links import LINK_COLUMNS
 from routeflow.streaming import route_stream
@@ -17,8 +17,8 @@ def test_stream_survives_restarts_without_loss_or_duplicates(spark, tmp_path):
     watched, out, ckpt = str(tmp_path / "watched"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     os.makedirs(watched)
     staged = str(tmp_path / "staged")
-    write_text(f"{staged}/r1/a.csv", F1_LINES + ["o,d,uc,route,abs_demand,pct_demand,n_node"])
-    write_text(f"{staged}/r2/b.csv.gz", F1_LINES, gz=True)
+    write_text(f"{staged}/r1/a.csv", SAMPLE_LINES + ["o,d,uc,route,abs_demand,pct_demand,n_node"])
+    write_text(f"{staged}/r2/b.csv.gz", SAMPLE_LINES, gz=True)
     write_text(f"{staged}/r3/empty.csv", [])
 
     os.makedirs(f"{watched}/r1")
@@ -31,14 +31,14 @@ def test_stream_survives_restarts_without_loss_or_duplicates(spark, tmp_path):
         run_once(spark, watched, out, ckpt)
 
     links = route_stream.read_stream_links(spark, out)
-    assert bag(links.select(*LINK_COLUMNS).collect()) == bag(F1_LINKS + F1_LINKS)
+    assert bag(links.select(*LINK_COLUMNS).collect()) == bag(SAMPLE_LINKS + SAMPLE_LINKS)
     assert {r.file for r in links.select("file").distinct().collect()} == {"r1/a.csv", "r2/b.csv.gz"}
     rejects = route_stream.read_stream_quarantine(spark, out).collect()
     assert [(r.file, r.line_no, r.reason) for r in rejects] == [("r1/a.csv", 6, "bad_value")]
 
 
 def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
-    write_text(str(tmp_path / "in/a.csv"), F1_LINES)
+    write_text(str(tmp_path / "in/a.csv"), SAMPLE_LINES)
     batch = spark.read.text(str(tmp_path / "in")).selectExpr(
         "'a.csv' AS file", "_metadata.file_block_start AS split_start", "value"
     )
@@ -46,4 +46,4 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     write(batch, 0)
     write(batch, 0)
     links = route_stream.read_stream_links(spark, str(tmp_path / "out"))
-    assert bag(links.select(*LINK_COLUMNS).collect()) == bag(F1_LINKS)
+    assert bag(links.select(*LINK_COLUMNS).collect()) == bag(SAMPLE_LINKS)
