@@ -38,3 +38,28 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     flows = tables.route_nodes(spark, sf0001).select("path_id", "pos").where(F.col("pos") > 3)
     plan = plan_text(flows)
     assert "ReadSchema: struct<path_id:bigint,pos:int>" in plan
+
+
+def test_ingest_rows_are_one_narrow_stage(spark, tmp_path):
+    from routeflow.operators.records import classify_lines
+    from routeflow.sources.route_text import scan_route_lines
+
+    write_text(str(tmp_path / "in/a.csv"), SAMPLE_LINES + ["not a route", ""])
+    rows = ingest.expand_lines(classify_lines(scan_route_lines(spark, str(tmp_path / "in"))))
+    plan = plan_text(rows)
+    for bad in ("Exchange", "BatchEvalPython", "ArrowEvalPython", "Join"):
+        assert bad not in plan
+    outcomes = {r.outcome: r.n for r in rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert outcomes == {"position": len(SAMPLE_LINES) + 2, "link": 9, "reject": 1}
+
+
+def test_select_link_needs_one_shuffle_and_no_link_rows(spark):
+    from helpers import lines_frame
+
+    from routeflow.operators import flows
+    from routeflow.operators import routes as route_ops
+
+    routes = route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES))
+    plan = plan_text(flows.select_link_od_of_routes(routes, "101", "102"))
+    assert plan.count("Exchange") == 1
+    assert "posexplode" not in plan
