@@ -130,22 +130,37 @@ def wide_to_long(wide: DataFrame, keys: Sequence[str], prefix: str = "node_") ->
     return out.where(F.col("node").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
+def distinct_nodes(nodes: DataFrame, path_key: Sequence[str] = ("path_id",)) -> DataFrame:
+    """Stored node rows with null nodes dropped and rows equal in every column kept once.
+
+    The rows are hashed on ``(path, pos)`` first. That one shuffle serves
+    both the de-duplication (equal rows share their path and position) and
+    every later step keyed on ``(path, pos)``, which then needs no shuffle
+    of its own. A key holds the few rows stored for one position, so no task
+    receives a large group however long or repeated a path is.
+    """
+    keys = [*path_key, "pos"]
+    return nodes.where(F.col("node").isNotNull()).repartition(*keys).dropDuplicates()
+
+
 def pair_adjacent_nodes(nodes: DataFrame, path_key: Sequence[str] = ("path_id",)) -> DataFrame:
     """Links from paths stored one node per row.
 
     Rows equal in every column count once and rows with a null node are
-    dropped. Every row at ``pos < n_node - 1`` is paired with each row of the
-    same path at ``pos + 1``, or with a null ``b`` when that position is
-    missing; so a lost position gives a link with null ``b`` and no link
-    starting there. This is a left equi-join on ``(path, pos)``: each key
-    holds the handful of rows stored for one position, so no task receives a
-    large group however long or repeated a path is. Exact repeats collapse in
-    each task before the shuffle.
+    dropped (:func:`distinct_nodes`). Every row at ``pos < n_node - 1`` is
+    paired with each row of the same path at ``pos + 1``, or with a null
+    ``b`` when that position is missing; so a lost position gives a link
+    with null ``b`` and no link starting there. This is a left equi-join on
+    ``(path, pos)``. Each side is hashed once, on the key it joins by, and
+    each key holds the handful of rows stored for one position.
     """
     keys = list(path_key)
-    distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
-    starts = distinct.where(F.col("pos") < F.col("n_node") - 1)
-    following = distinct.select(*keys, (F.col("pos") - 1).alias("pos"), F.col("node").alias("b"))
+    starts = distinct_nodes(nodes, keys).where(F.col("pos") < F.col("n_node") - 1)
+    # The next node's rows, keyed by the position they follow. Shifting is
+    # one-to-one, so de-duplicating the shifted rows is the same as
+    # de-duplicating the stored ones, and this side is hashed only once.
+    shifted = nodes.withColumn("pos", F.col("pos") - 1)
+    following = distinct_nodes(shifted, keys).select(*keys, "pos", F.col("node").alias("b"))
     paired = starts.join(following, [*keys, "pos"], "left").withColumnRenamed("node", "a")
     return shape_link_table(paired, keys)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import fields as fx
+from .links import distinct_nodes
 
 
 def duplicate_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -62,8 +63,7 @@ def node_table_gaps(nodes: DataFrame) -> DataFrame:
     of range) are joined to their path's ``N``. A long, clean path therefore
     never crosses a join and no task holds all of its positions.
     """
-    distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
-    per_pos = distinct.groupBy("path_id", "pos").agg(
+    per_pos = distinct_nodes(nodes).groupBy("path_id", "pos").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("n_node").alias("_n_node")
     )
     surely_in = (F.col("pos") >= 0) & (F.col("pos") < F.col("_n_node"))
