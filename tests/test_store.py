@@ -68,3 +68,19 @@ def test_merge_replaces_only_batch_keys(spark, tmp_path):
     stored = store.read_link_store(spark, path, key="store_key")
     assert bag(stored.collect()) == bag(merged.select("store_key", *LINK_COLUMNS).collect())
     assert stored.where(F.col("store_key") == "k2").first().a == "9"
+
+
+def test_append_adds_to_written_keys(spark, tmp_path):
+    from helpers import SAMPLE_LINES, lines_frame
+
+    from routeflow.operators import routes as route_ops
+    from routeflow.operators.links import routes_to_links
+    from routeflow.operators.store import read_link_store, write_link_store
+
+    links = routes_to_links(route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES, file="k1.csv")), keep=("file",))
+    store = str(tmp_path / "store")
+    write_link_store(links, store)
+    write_link_store(links, store, mode="append")
+    assert read_link_store(spark, store).count() == 2 * links.count()
+    write_link_store(links, store)
+    assert read_link_store(spark, store).count() == links.count()
