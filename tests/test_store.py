@@ -2,11 +2,12 @@
 
 import datetime as dt
 
-from helpers import bag
+from helpers import SAMPLE_LINES, bag, lines_frame
 from pyspark.sql import functions as F
 
 from routeflow.operators import quality, store
-from routeflow.operators.links import LINK_COLUMNS
+from routeflow.operators import routes as route_ops
+from routeflow.operators.links import LINK_COLUMNS, routes_to_links
 
 SCHEMA = (
     "store_key string, written_at timestamp, n_link int, o bigint, d bigint, route bigint, `order` int, "
@@ -71,16 +72,10 @@ def test_merge_replaces_only_batch_keys(spark, tmp_path):
 
 
 def test_append_adds_to_written_keys(spark, tmp_path):
-    from helpers import SAMPLE_LINES, lines_frame
-
-    from routeflow.operators import routes as route_ops
-    from routeflow.operators.links import routes_to_links
-    from routeflow.operators.store import read_link_store, write_link_store
-
     links = routes_to_links(route_ops.parse_routes(lines_frame(spark, SAMPLE_LINES, file="k1.csv")), keep=("file",))
-    store = str(tmp_path / "store")
-    write_link_store(links, store)
-    write_link_store(links, store, mode="append")
-    assert read_link_store(spark, store).count() == 2 * links.count()
-    write_link_store(links, store)
-    assert read_link_store(spark, store).count() == links.count()
+    path = str(tmp_path / "store")
+    store.write_link_store(links, path)
+    store.write_link_store(links, path, mode="append")
+    assert store.read_link_store(spark, path).count() == 2 * links.count()
+    store.write_link_store(links, path)
+    assert store.read_link_store(spark, path).count() == links.count()
