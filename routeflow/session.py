@@ -6,6 +6,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join partitions;
@@ -30,8 +45,10 @@ RECOMMENDED_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
-# Largest row count a size-checked broadcast will ship to every executor.
+# Largest row count and size a size-checked broadcast will ship to every
+# executor; the size matches the adaptive broadcast threshold above.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
@@ -62,21 +79,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/routeflow-{uuid.uuid4().hex}/{name}"
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``small`` hinted for broadcast if it proves to hold at most ``max_rows`` rows.
+# Bytes of a value of each fixed-width type.
+_FIXED_WIDTH = {
+    BooleanType: 1, ByteType: 1, ShortType: 2, IntegerType: 4, LongType: 8, FloatType: 4,
+    DoubleType: 8, DateType: 4, TimestampType: 8, TimestampNTZType: 8, DecimalType: 16,
+}
+
+
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Bytes of one row: fixed widths, and the measured length of text and other values."""
+    sizes = []
+    for field in df.schema.fields:
+        width = _FIXED_WIDTH.get(type(field.dataType))
+        if width is not None:
+            sizes.append(F.lit(width))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)))
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+
+
+def checked_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> tuple[DataFrame, bool]:
+    """``small`` hinted for broadcast if it proves to hold at most ``max_rows`` rows and ``max_bytes``.
 
     The frame is checkpointed to the shared checkpoint folder first, which
-    cuts its lineage and means it is computed once, then counted. Returns
-    the frame and whether it was hinted, so a caller can plan differently
-    for either case. Past the bound it is returned unhinted and a join
-    shuffles instead, with adaptive execution splitting skewed partitions.
+    cuts its lineage and means it is computed once; one aggregate then
+    counts its rows and bytes. Returns the frame and whether it was hinted,
+    so a caller can plan differently for either case. Past either bound it
+    is returned unhinted and a join shuffles instead, with adaptive
+    execution splitting skewed partitions.
     """
     stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
+    size = stored.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(stored)).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(stored), True
     return stored, False
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` only if it proves to hold at most ``max_rows`` rows (see :func:`checked_broadcast`)."""
-    return checked_broadcast(small, max_rows)[0]
+def bounded_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Broadcast ``small`` only within its proven bounds (see :func:`checked_broadcast`)."""
+    return checked_broadcast(small, max_rows, max_bytes)[0]
