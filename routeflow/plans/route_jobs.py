@@ -9,7 +9,6 @@ stating the same result over the same tables, used to test the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import flows, manifest, quality, records, routes
 from ..operators.links import nodes_to_long, nodes_to_wide, routes_to_links
