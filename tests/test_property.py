@@ -58,3 +58,55 @@ def test_links_match_brute_force(spark, lines):
     expected = [link for line in lines for link in brute_force_links(line)]
     assert bag(got) == bag(expected)
     assert len(got) == sum(len(brute_force_links(line)) for line in lines)
+
+
+def brute_force_select_link(lines, a, b):
+    """Per (o, d, uc): lines with some link a -> b, and their demand, each line once."""
+    out = {}
+    for line in lines:
+        links = brute_force_links(line)
+        if any(link[5] == a and link[6] == b for link in links):
+            _, o, d, _, _, _, _, demand, _, uc = links[0]
+            n, total = out.get((o, d, uc), (0, 0.0))
+            out[(o, d, uc)] = (n + 1, total + demand)
+    return out
+
+
+def brute_force_connectors(lines):
+    """Per (zone, node, direction, uc): the route's first and last declared links that touch its zones."""
+    out = {}
+    for line in lines:
+        for n_link, o, d, _, order, a, b, demand, _, uc in brute_force_links(line):
+            ends = []
+            if order == 1 and b is not None and INT.match(a) and int(a) == o:
+                ends.append((o, b, "access"))
+            if order == n_link and b is not None and INT.match(b) and int(b) == d:
+                ends.append((d, a, "egress"))
+            for key in ends:
+                n, total = out.get((*key, uc), (0, 0.0))
+                out[(*key, uc)] = (n + 1, total + demand)
+    return out
+
+
+def close(got, expected):
+    assert got.keys() == expected.keys()
+    for key, (n, total) in expected.items():
+        assert got[key][0] == n
+        assert got[key][1] == total or abs(got[key][1] - total) < 1e-9 or (total != total and got[key][1] != got[key][1])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(route_line(), min_size=1, max_size=60))
+def test_route_level_analyses_match_brute_force(spark, lines):
+    from routeflow.operators import flows
+
+    # Two lines that always use the selected link and have zone-end connectors.
+    lines = lines + ["7,9,1,1,1,100,3,7,101,102,", "7,102,2,1,2,100,3,007,101,102"]
+    routes = route_ops.parse_routes(lines_frame(spark, lines))
+    selected = flows.select_link_od_of_routes(routes, "101", "102").collect()
+    close({(r.o, r.d, r.uc): (r.n_routes, r.demand) for r in selected}, brute_force_select_link(lines, "101", "102"))
+    connectors = flows.zone_connector_loads(routes).collect()
+    close(
+        {(r.zone, r.node, r.direction, r.uc): (r.n_routes, r.demand) for r in connectors},
+        brute_force_connectors(lines),
+    )
