@@ -19,12 +19,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def route_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     """Raw route lines as ``(file, line_no, value)``.
 
-    Parsing a line costs far more than reading it, so when the scan yields
-    fewer partitions than the cluster has cores (a small table stored as a
-    few large row groups), the lines are first spread round-robin over all
-    cores. A large table already has many more partitions than cores and is
-    read as it lies, without a shuffle. Jobs that only count or list lines
-    pass ``spread=False``.
+    Parsing a line costs far more than reading it, so when the scan cannot
+    keep every core busy (a small table stored as a few large row groups;
+    see :func:`spread_small_input`), the lines are first spread round-robin
+    over all cores. A large table already has many more busy partitions than
+    cores and is read as it lies, without a shuffle. Jobs that only count or
+    list lines pass ``spread=False``.
     """
     lines = read_table(spark, folder, "route_lines").select("file", "line_no", "value")
     return spread_small_input(spark, lines) if spread else lines
