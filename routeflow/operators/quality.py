@@ -43,7 +43,12 @@ def route_key_conflicts(routes: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_distinct") >= 2)
 
 
-def node_table_gaps(nodes: DataFrame) -> DataFrame:
+# Salts over which one path's doubtful positions are spread when they are
+# matched with the path's length.
+GAP_SALTS = 32
+
+
+def node_table_gaps(nodes: DataFrame, salts: int = GAP_SALTS) -> DataFrame:
     """Stored node paths whose positions are not exactly ``0 .. n_node - 1``.
 
     Rows equal in every column count once; rows with a null node are dropped.
@@ -59,26 +64,33 @@ def node_table_gaps(nodes: DataFrame) -> DataFrame:
     algebraic aggregate, pre-aggregated in every task, like ``N`` and the row
     totals. Only the other, doubtful positions (at or past their own rows'
     ``n_node``, which happens only where a path's rows disagree or lie out
-    of range) are joined to their path's ``N``. A long, clean path therefore
-    never crosses a join and no task holds all of its positions.
+    of range) are matched with their path's ``N``. That join is salted: each
+    doubtful position carries ``pos mod salts`` and the lengths of the paths
+    that have doubtful positions are repeated once per salt, so even a path
+    whose doubtful positions are a large share of all rows is spread over
+    ``salts`` tasks. All of it is one job: no size check re-runs the
+    de-duplication.
     """
     distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
     per_pos = distinct.groupBy("path_id", "pos").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("n_node").alias("_n_node")
     )
     surely_in = (F.col("pos") >= 0) & (F.col("pos") < F.col("_n_node"))
+    is_doubtful = ~surely_in & (F.col("pos") >= 0)
     per_path = per_pos.groupBy("path_id").agg(
         F.max("_n_node").alias("n_node"),
         F.count(F.lit(1)).alias("n_positions"),
         F.count(F.when(surely_in, 1)).alias("_surely_in"),
+        F.count(F.when(is_doubtful, 1)).alias("_doubtful"),
         F.sum("_rows").alias("_rows"),
     )
-    doubtful = per_pos.where(~surely_in & (F.col("pos") >= 0)).select("path_id", "pos")
-    late_in = (
-        doubtful.join(per_path.select("path_id", "n_node"), "path_id")
-        .where(F.col("pos") < F.col("n_node"))
-        .groupBy("path_id")
-        .agg(F.count(F.lit(1)).alias("_late_in"))
+    salt = F.pmod(F.col("pos"), F.lit(salts)).alias("_salt")
+    doubtful = per_pos.where(is_doubtful).select("path_id", "pos", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    salted = per_path.where(F.col("_doubtful") > 0).select("path_id", "n_node", every_salt)
+    matched = doubtful.join(salted, ["path_id", "_salt"])
+    late_in = matched.where(F.col("pos") < F.col("n_node")).groupBy("path_id").agg(
+        F.count(F.lit(1)).alias("_late_in")
     )
     placed = per_path.join(late_in, "path_id", "left")
     in_range = F.col("_surely_in") + F.coalesce(F.col("_late_in"), F.lit(0))

@@ -83,9 +83,12 @@ def test_node_table_gaps_when_rows_disagree_on_length(spark):
     # Path 9 has a negative position, and a late row that brings position 2 into range.
     rows += [(9, *base, 2, -1, "z"), (9, *base, 2, 0, "a"), (9, *base, 2, 2, "c"), (9, *base, 3, 1, "b")]
     df = spark.createDataFrame(rows, NODE_SCHEMA)
-    got = {r.path_id: (r.n_node, r.n_positions, r.n_missing, r.n_extra) for r in quality.node_table_gaps(df).collect()}
-    assert got == brute_force_gaps(rows)
-    assert 6 not in got and got[7] == (4, 3, 1, 0) and got[8] == (0, 2, 0, 2) and got[9] == (3, 4, 0, 1)
+    # One salt, a few, and the default number.
+    for salts in (1, 3, quality.GAP_SALTS):
+        gaps = quality.node_table_gaps(df, salts=salts).collect()
+        got = {r.path_id: (r.n_node, r.n_positions, r.n_missing, r.n_extra) for r in gaps}
+        assert got == brute_force_gaps(rows)
+        assert 6 not in got and got[7] == (4, 3, 1, 0) and got[8] == (0, 2, 0, 2) and got[9] == (3, 4, 0, 1)
 
 def test_duplicate_lines_and_key_conflicts(spark):
     lines = [
