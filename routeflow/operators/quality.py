@@ -68,8 +68,8 @@ def node_table_gaps(nodes: DataFrame, salts: int = GAP_SALTS) -> DataFrame:
     doubtful position carries ``pos mod salts`` and the lengths of the paths
     that have doubtful positions are repeated once per salt, so even a path
     whose doubtful positions are a large share of all rows is spread over
-    ``salts`` tasks. All of it is one job: no size check re-runs the
-    de-duplication.
+    ``salts`` tasks. No size check runs ahead of the join, so nothing
+    computes the de-duplication a second time just to measure a side.
     """
     distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
     per_pos = distinct.groupBy("path_id", "pos").agg(
