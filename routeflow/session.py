@@ -51,10 +51,29 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
+# Shuffle partitions per core that a shuffle starts with; adaptive execution
+# then coalesces them to its advisory size (64 MB by default), so a small
+# stage ends up with few partitions and a large one never holds more than a
+# fraction of the data per task.
+INITIAL_SHUFFLE_PARTITIONS_PER_CORE = 4
+INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the run-time SQL settings in :data:`RECOMMENDED_CONF`."""
+    """Set the run-time SQL settings in :data:`RECOMMENDED_CONF`.
+
+    Where the session names no initial shuffle width, shuffles also start
+    with :data:`INITIAL_SHUFFLE_PARTITIONS_PER_CORE` partitions per core (at
+    least ``spark.sql.shuffle.partitions``), which adaptive execution can
+    only narrow: the width must be set wide for the data at hand, since a
+    partition that is too large is never split except for skew.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if spark.conf.get(INITIAL_PARTITIONS_KEY, None) in (None, ""):
+        wide = INITIAL_SHUFFLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+        current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(INITIAL_PARTITIONS_KEY, str(max(wide, current)))
     return spark
 
 
