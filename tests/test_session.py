@@ -14,3 +14,23 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert not hinted
     stored, hinted = checked_broadcast(small.where("n > 5"))
     assert hinted and stored.count() == 0
+
+
+def test_initial_shuffle_width_is_set_only_where_the_session_names_none(spark):
+    from routeflow.session import INITIAL_PARTITIONS_KEY, apply_recommended_conf
+
+    previous = spark.conf.get(INITIAL_PARTITIONS_KEY, None)
+    try:
+        spark.conf.unset(INITIAL_PARTITIONS_KEY)
+        apply_recommended_conf(spark)
+        cores = spark.sparkContext.defaultParallelism
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert int(spark.conf.get(INITIAL_PARTITIONS_KEY)) == max(4 * cores, shuffle)
+        spark.conf.set(INITIAL_PARTITIONS_KEY, "7")
+        apply_recommended_conf(spark)
+        assert spark.conf.get(INITIAL_PARTITIONS_KEY) == "7"
+    finally:
+        if previous is None:
+            spark.conf.unset(INITIAL_PARTITIONS_KEY)
+        else:
+            spark.conf.set(INITIAL_PARTITIONS_KEY, previous)
