@@ -3,6 +3,8 @@
 from collections import defaultdict
 
 from helpers import bag, lines_frame
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from routeflow.operators import flows, manifest, quality
 from routeflow.operators import routes as route_ops
@@ -142,3 +144,22 @@ def test_scenario_flows_agree_with_and_without_a_broadcast_manifest(spark, odd_d
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     assert bag(small.collect()) == bag(large.collect())
     assert small.count() > 0
+
+
+node_row = st.tuples(
+    st.integers(1, 4),
+    st.integers(0, 6),
+    st.integers(-1, 7),
+    st.sampled_from(["a", "b", "c", None]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(node_row, min_size=1, max_size=40), st.sampled_from([1, 3, quality.GAP_SALTS]))
+def test_node_table_gaps_match_brute_force_on_generated_paths(spark, rows, salts):
+    base = ("t", 1, 2, 4, 1, 1.0, 100.0)
+    full = [(path, *base, n_node, pos, node) for path, n_node, pos, node in rows]
+    df = spark.createDataFrame(full, NODE_SCHEMA)
+    gaps = quality.node_table_gaps(df, salts=salts).collect()
+    got = {r.path_id: (r.n_node, r.n_positions, r.n_missing, r.n_extra) for r in gaps}
+    assert got == brute_force_gaps(full)
