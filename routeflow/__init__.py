@@ -15,6 +15,8 @@ Layout:
   manifest checks, the link store).
 - ``plans``: whole jobs built from the operators.
 - ``streaming``: continuous ingest of route files as they arrive.
+- ``session``: recommended settings, scratch folders under the shared
+  checkpoint folder, and size-checked broadcasts.
 """
 
 __version__ = "0.1.0"
