@@ -123,6 +123,14 @@ def _hits(batch: pa.RecordBatch, passages: Passages) -> Iterator[dict]:
             yield {"doc_id": ids[i + doc], "n_words": n, "spans": merged, "items": items}
 
 
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The items (id as text, text) in parts of about :data:`BLOCK_BYTES`."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = int(size // BLOCK_BYTES) + 1
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i) for i in range(n)] if n > 1 else [items]
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where whole documents (doc_id, text) repeat windows of benchmark items (item_id, text).
 
@@ -134,14 +142,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the benchmark fits into one block of :data:`BLOCK_BYTES`; beyond that,
     rows are put together by ``doc_id``.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = int(size // BLOCK_BYTES) + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    blocks = _blocks(benchmark)
 
-    def against(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block) if n_blocks > 1 else items
-        passages = docs.sparkSession.sparkContext.broadcast(index_passages(own.toArrow()))
+    def against(block: DataFrame) -> DataFrame:
+        passages = docs.sparkSession.sparkContext.broadcast(index_passages(block.toArrow()))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -149,10 +154,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return texts.mapInArrow(find, _HITS)
 
-    found = against(0)
-    if n_blocks == 1:
+    found = against(blocks[0])
+    if len(blocks) == 1:
         return found
-    for block in range(1, n_blocks):
+    for block in blocks[1:]:
         found = found.unionAll(against(block))
     together = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
@@ -173,3 +178,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def n_hit_words(spans: str = "spans") -> F.Column:
     """Words that the spans cover."""
     return F.expr(f"aggregate({spans}, 0L, (n, x) -> n + x.end - x.start)")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that repeat no window of a benchmark item."""
+    text = docs.columns.index("text")
+
+    def clean(docs: DataFrame, block: DataFrame) -> DataFrame:
+        passages = docs.sparkSession.sparkContext.broadcast(index_passages(block.toArrow()))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows), batch.column(text)], ["doc_id", "text"])
+                yield batch.filter(pa.array([not x["spans"] for x in _hits(rows, passages.value)], pa.bool_()))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    for block in _blocks(benchmark):
+        docs = clean(docs, block)
+    return docs

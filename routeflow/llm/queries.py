@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import contamination, mixing, token_files, toxicity
+from routeflow.llm import contamination, jaccard_join, mixing, token_files, toxicity
 from routeflow.session import scratch_path
 
 
@@ -69,3 +69,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of all documents that share at least 80% of their 5-word shingles."""
+    return jaccard_join.similar_documents(table(spark, sf_dir, "documents"))

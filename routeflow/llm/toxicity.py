@@ -210,6 +210,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_labe
     return _fit(toxic, np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
 
 
+class ToxicityModel:
+    """A fitted scorer; it scores an Arrow column of texts at a time."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED):
+        """Count the characters of all texts in ``docs`` and learn from ``labels`` (see :func:`fit_toxicity`)."""
+        self.characters = character_model(docs)
+        self.names, self.weights, self.intercept = fit_toxicity(docs, labels, self.characters, max_labelled)
+        self.known = np.zeros(1 << 20, bool)
+        self.known[self.names & np.uint32((1 << 20) - 1)] = True
+
+    def score(self, column: pa.Array) -> np.ndarray:
+        scores = np.full(len(column), self.intercept)
+        for i, j, features, docs in text_features(column, self.characters):
+            maybe = self.known[features & np.uint32(len(self.known) - 1)]
+            features, docs = features[maybe], docs[maybe]
+            if len(features):
+                place = np.minimum(np.searchsorted(self.names, features), len(self.names) - 1)
+                pairs = np.unique(np.stack([docs, place])[:, self.names[place] == features], axis=1)
+                scores[i:j] += np.bincount(pairs[0], self.weights[pairs[1]], j - i)
+        return 1 / (1 + np.exp(-scores))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) after learning from ``labels`` (doc_id, toxic).
 
@@ -217,23 +239,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     model covers all texts. A null or empty text has no features and scores
     the base rate. An empty table gives no rows.
     """
-    characters = character_model(docs)
-    names, weights, intercept = fit_toxicity(docs, labels, characters, max_labelled)
-    known = np.zeros(1 << 20, bool)
-    known[names & np.uint32((1 << 20) - 1)] = True
-    shared = docs.sparkSession.sparkContext.broadcast((characters, names, weights, intercept, known))
+    model = docs.sparkSession.sparkContext.broadcast(ToxicityModel(docs, labels, max_labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        characters, names, weights, intercept, known = shared.value
         for batch in batches:
-            scores = np.full(batch.num_rows, intercept)
-            for i, j, features, of in text_features(batch.column(1), characters):
-                maybe = known[features & np.uint32(len(known) - 1)]
-                features, of = features[maybe], of[maybe]
-                if len(features):
-                    place = np.minimum(np.searchsorted(names, features), len(names) - 1)
-                    pairs = np.unique(np.stack([of, place])[:, names[place] == features], axis=1)
-                    scores[i:j] += np.bincount(pairs[0], weights[pairs[1]], j - i)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-scores)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts score below ``threshold``."""
+    model = docs.sparkSession.sparkContext.broadcast(ToxicityModel(docs, labels, max_labelled))
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.value.score(batch.column(text)) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
