@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import contamination, jaccard_join, mixing, token_files, toxicity
+from routeflow.llm import contamination, jaccard_join, languages, mixing, token_files, toxicity
 from routeflow.session import scratch_path
 
 
@@ -74,3 +74,10 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of all documents that share at least 80% of their 5-word shingles."""
     return jaccard_join.similar_documents(table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from documents with a language outside fold 2 of 4."""
+    docs = table(spark, sf_dir, "documents")
+    found = languages.predict_languages(docs, docs.where((fold("doc_id", 4) != 2) & F.col("lang").isNotNull()))
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
