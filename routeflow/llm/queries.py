@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import contamination, jaccard_join, languages, mixing, token_files, toxicity
+from routeflow.llm import code_secrets, contamination, jaccard_join, languages, mixing, personal_data, token_files, toxicity
 from routeflow.session import scratch_path
 
 
@@ -81,3 +81,35 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     found = languages.predict_languages(docs, docs.where((fold("doc_id", 4) != 2) & F.col("lang").isNotNull()))
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def _listed(spans: str, kinds: tuple[str, ...]) -> F.Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*[F.lit(k) for k in kinds])
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
+
+
+def _count(spans: str, kind: int) -> F.Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
+def documents_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    kinds = personal_data.KINDS
+    return personal_data.find_personal_data(table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[_count("base", i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
+        F.sha2(_listed("base", kinds), 256).alias("base_sha256"),
+        _listed("spans", kinds).alias("spans"),
+    )
+
+
+def documents_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    kinds = code_secrets.KINDS
+    return code_secrets.find_secrets(table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[_count("base", i).alias(f"n_{kind}") for i, kind in enumerate(kinds[:3])],
+        F.sha2(_listed("base", kinds), 256).alias("base_sha256"),
+        _listed("spans", kinds).alias("spans"),
+    )

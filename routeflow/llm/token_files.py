@@ -20,7 +20,6 @@ Spark's own writer commits the files, so a lost executor leaves none behind.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeflow.llm import text as tx
+
 SEGMENT_IDS = 1 << 22
 BLOCK_IDS = 1 << 19
 LANES = 1 << 10
@@ -55,20 +56,57 @@ _ARROW = pa.schema(
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
-# The pre-tokenizer's pieces, for texts of the characters below only: there
-# Python's classes and the tokenizer's agree. Each piece is encoded by itself.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-_OTHER = re.compile("[^\t\n\r\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-ſ]")
-# Pieces whose ids a worker remembers, about 200 bytes each.
-_REMEMBERED = 600_000
+# Kinds of bytes, for texts of plain characters: ASCII and the Latin letters
+# U+00C0 to U+017F. Other texts go through the tokenizer whole.
+_SPACE, _LETTER, _DIGIT, _SIGN, _UNUSUAL = range(5)
+_kind = np.full(256, _UNUSUAL, np.uint8)
+_kind[0x20:0x7F] = _SIGN
+_kind[[0x09, 0x0A, 0x0D, 0x20]] = _SPACE
+_kind[48:58] = _DIGIT
+_kind[65:91] = _kind[97:123] = _kind[0x80:0xC0] = _kind[0xC3:0xC6] = _LETTER
+_ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+
+# Slots of a worker's table of known pieces, 14 bytes each, and the longest piece it takes.
+_SLOTS = 1 << 22
+_LONGEST = 10_000
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces begin into which a byte-level tokenizer first cuts plain texts.
+
+    A piece is a run of letters, digits or signs, with one space before it;
+    the rest of a run of white space; or the ending after an apostrophe.
+    """
+    kind = _kind[data]
+    first, last = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    full = offsets[:-1][np.diff(offsets) > 0]
+    first[full] = True
+    last[np.r_[full[1:], len(data)] - 1] = True
+    before = np.r_[np.uint8(_UNUSUAL), kind[:-1]]
+    turn = first | (kind != before)
+    space = kind == _SPACE
+    joined = np.r_[False, data[:-1] == 0x20] & ~first & ~space
+    ends_run = space & ~last & np.r_[~space[1:], True]
+    starts = (turn & ~joined) | ends_run
+    for i in np.flatnonzero((data == 0x27) & starts).tolist():
+        end = int(offsets[np.searchsorted(offsets, i, "right")])
+        for ending in _ENDINGS:
+            after = i + 1 + len(ending)
+            if after <= end and data[i + 1 : after].tobytes() == ending:
+                starts[i + 1] = False
+                if after < end:
+                    starts[after] = True
+                break
+    return np.flatnonzero(starts)
 
 
 class TextEncoder:
-    """Ids of texts as little-endian 32-bit values, by a file of the ``tokenizers`` library.
+    """Ids of texts by a file of the ``tokenizers`` library.
 
-    Words repeat, so each distinct piece of a text goes through the library
-    once and its ids are remembered. Texts that hold the string of a special
-    token or unusual characters go through the library whole.
+    Words repeat, so a piece of a text goes through the library when it is
+    new, and its ids are then looked up by a 64-bit hash of the piece. The
+    table has a fixed size; a piece that finds both its slots taken replaces
+    another.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -76,27 +114,104 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self._known: dict[str, bytes] = {}
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
         # Only a plain byte-level tokenizer cuts texts into these pieces.
-        probe = "It's a  test,\n\n of_it 12 été "
-        self._by_piece = self._whole([probe])[0] == b"".join(self._whole(_PIECES.findall(probe)))
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [self._by_piece and not _OTHER.search(t) and not self._special.search(t) for t in texts]
-        pieces = [_PIECES.findall(t) if p else () for t, p in zip(texts, plain)]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        new = list(set().union(*pieces).difference(self._known))
-        self._known.update(zip(new, self._whole(new)))
-        ids = self._known.__getitem__
-        whole = iter(self._whole([t for t, p in zip(texts, plain) if not p]))
-        return [b"".join(map(ids, x)) if p else next(whole) for x, p in zip(pieces, plain)]
+        self._by_piece = False
+        probe = pa.array(["It's a  test,\n\n of_it 12 été we'll 'say' "])
+        whole = self.encode(probe)[0]
+        self._by_piece = True
+        self._by_piece = np.array_equal(whole, self.encode(probe)[0])
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(_SLOTS, np.uint64)
+        self._at = np.zeros(_SLOTS, np.uint32)
+        self._length = np.zeros(_SLOTS, np.uint16)
+        self._ids, self._used = np.zeros(1 << 20, np.uint32), 0
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot that holds each hash, or the one it may take."""
+        one = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+        held = self._hashes[one]
+        other = np.flatnonzero((held != hashes) & (held != 0))
+        one[other] = (hashes[other] >> np.uint64(40)).astype(np.int64) & (_SLOTS - 1)
+        return one
+
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        found = self._tokenizer.encode_batch([x.decode() for x in pieces], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        flat = np.fromiter((i for x in ids for i in x), np.uint32)
+        if self._used + len(flat) > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(flat)), np.uint32)])
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self._ids[self._used : self._used + len(flat)] = flat
+        slots = self._slots(hashes)
+        self._hashes[slots], self._length[slots] = hashes, lengths
+        self._at[slots] = self._used + np.cumsum(lengths) - lengths
+        self._used += len(flat)
+
+    def _plain(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        if len(data) == 0:
+            return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
+        starts = piece_starts(data, offsets)
+        power, inverse = tx.powers(len(data) + 1)
+        ends = np.r_[starts[1:], len(data)]
+        with np.errstate(over="ignore"):
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(tx.BYTE_VALUES[data] * power[:-1], out=sums[1:])
+            hashes = tx.mix((sums[ends] - sums[starts]) * inverse[starts]) | np.uint64(1)
+        if self._used > 2 * _SLOTS:
+            self._forget()
+        slots = self._slots(hashes)
+        missing = np.flatnonzero((self._hashes[slots] != hashes) & (ends - starts <= _LONGEST))
+        if len(missing):
+            _, first = np.unique(hashes[missing], return_index=True)
+            new = missing[first]
+            self._learn(hashes[new], [data[starts[i] : ends[i]].tobytes() for i in new])
+            slots = self._slots(hashes)
+        lost = np.flatnonzero(self._hashes[slots] != hashes)
+        lengths, at = self._length[slots].astype(np.int64), self._at[slots].astype(np.int64)
+        pool = self._ids
+        if len(lost):
+            again = self._whole([data[starts[i] : ends[i]].tobytes().decode() for i in lost])
+            lengths[lost] = [len(x) for x in again]
+            at[lost] = len(pool) + np.cumsum(lengths[lost]) - lengths[lost]
+            pool = np.concatenate([pool, *again])
+        total = np.cumsum(lengths)
+        ids = pool[np.repeat(at - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)]
+        cuts = np.r_[0, total][np.searchsorted(starts, offsets)].tolist()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def encode(self, column: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; a null has none."""
+        data, offsets = tx.flat_bytes(column)
+        found: list[np.ndarray] = []
+        for i, j in tx.row_blocks(offsets):
+            own, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+            odd = _kind[own] == _UNUSUAL
+            # The signs for times and division lie among the Latin letters.
+            odd[1:] |= (own[:-1] == 0xC3) & ((own[1:] == 0x97) | (own[1:] == 0xB7))
+            unusual = np.diff(np.r_[0, np.cumsum(odd)][at]) > 0
+            flat = own.tobytes()
+            for special in self._special:
+                place = flat.find(special)
+                while place >= 0:
+                    unusual[np.searchsorted(at, place, "right") - 1] = True
+                    place = flat.find(special, place + 1)
+            if not self._by_piece:
+                unusual[:] = True
+            if unusual.any():
+                lengths = np.diff(at)
+                plain = own[np.repeat(~unusual, lengths)]
+                known = iter(self._plain(plain, np.r_[0, np.cumsum(lengths[~unusual])]))
+                whole = iter(self._whole([flat[at[k] : at[k + 1]].decode() for k in np.flatnonzero(unusual)]))
+                found += [next(whole if x else known) for x in unusual]
+            else:
+                found += self._plain(own, at)
+        return found
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -210,16 +325,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file)
-        end = int(end_id).to_bytes(4, "little")
+        end = np.array([end_id], np.uint32)
         part, seq, start = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []  # ids of each document, and the end id after each
         size = 0
 
         def segment() -> pa.RecordBatch:
             nonlocal seq, start, size
-            ids = np.frombuffer(b"".join(held), "<u4")
-            row = {"part": part, "seq": seq, "start": start, "doc_ids": list(doc_ids), "lengths": [len(x) // 4 for x in held]}
+            ids = np.concatenate(held).astype("<u4")
+            row = {"part": part, "seq": seq, "start": start, "doc_ids": list(doc_ids), "lengths": [len(x) + 1 for x in held[::2]]}
             out = pa.RecordBatch.from_pylist([row | encode_segment(ids)], schema=_ARROW)
             seq, start, size = seq + 1, start + len(ids), 0
             doc_ids.clear()
@@ -227,15 +342,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return out
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                rows = batch.slice(i, 256)
-                texts = [t or "" for t in rows.column(1).to_pylist()]
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(texts)):
-                    doc_ids.append(doc_id)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT_IDS:
-                        yield segment()
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                doc_ids.append(doc_id)
+                held += [ids, end]
+                size += len(ids) + 1
+                if size >= SEGMENT_IDS:
+                    yield segment()
         if held:
             yield segment()
 
