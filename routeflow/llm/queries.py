@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import code_secrets, contamination, jaccard_join, languages, mixing, personal_data, token_files, toxicity
+from routeflow.llm import code_secrets, contamination, jaccard_join, languages, mixing, personal_data, token_files, toxicity, vector_duplicates
 from routeflow.session import scratch_path
 
 
@@ -113,3 +113,9 @@ def documents_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(_listed("base", kinds), 256).alias("base_sha256"),
         _listed("spans", kinds).alias("spans"),
     )
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of all embeddings linked by a cosine of at least 0.9; the first of each is kept."""
+    found = vector_duplicates.similar_vectors(table(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
