@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import code_secrets, contamination, jaccard_join, languages, mixing, personal_data, token_files, toxicity, vector_duplicates
+from routeflow.llm import code_secrets, contamination, jaccard_join, languages, mixing, personal_data, repeated_text, token_files, toxicity, vector_duplicates
 from routeflow.session import scratch_path
 
 
@@ -119,3 +119,10 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of all embeddings linked by a cosine of at least 0.9; the first of each is kept."""
     found = vector_duplicates.similar_vectors(table(spark, sf_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and what is left without it."""
+    return repeated_text.remove_repeated_text(table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+    )
