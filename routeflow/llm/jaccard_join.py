@@ -16,8 +16,8 @@ set are one node from the start.
 
 A large group of near copies would have a link for every pair. The first
 search therefore looks at each point's neighbours in its leaf only, and the
-second at pairs of points that the links found so far do not connect. No link
-between different components can be left out that way.
+second at all pairs of points that the links found so far do not connect. No
+link between different components can be left out that way.
 """
 
 from __future__ import annotations
@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 
 from routeflow.llm.graph import components
 from routeflow.llm.shingles import shingle_sets
+from routeflow.llm.text import mix
 from routeflow.session import scratch_path
 
 COORDINATES = 64
 LEAF = 16  # points of a leaf, and branches of each box above
+ORDERS = 10  # of the points in the leaves that the first search looks at
 BLOCK = 20_000  # points of a group that one task takes from one side
 
 # A shingle in more than this share of documents comes last in the order of
@@ -51,21 +53,37 @@ def counts_of(shingles: np.ndarray) -> np.ndarray:
     return np.minimum(n, 65535).astype("<u2")
 
 
+def fine_counts_of(shingles: np.ndarray) -> np.ndarray:
+    """A finer point: a counter for every four to eight shingles, a power of two of them."""
+    places = 1 << max(2, int(len(shingles)).bit_length() - 3)
+    n = np.bincount((shingles >> np.uint64(32)).astype(np.int64) & (places - 1), minlength=places)
+    return np.minimum(n, 255).astype(np.uint8)
+
+
+def fine_bound(a: np.ndarray, b: np.ndarray) -> int:
+    """Most shingles that two sets with these finer points can share."""
+    a, b = (np.where(x == 255, 1 << 24, x.astype(np.int64)) for x in (a, b))
+    small = min(len(a), len(b))
+    a, b = (x.reshape(-1, small).sum(axis=0) for x in (a, b))
+    return int(np.minimum(a, b).sum())
+
+
 def _summaries(length: int):
     """Per document its set's size, node and point; per batch its frequent shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, points, all_sets = [], [], [], []
+            sizes, nodes, points, fine, all_sets = [], [], [], [], []
             for own in shingle_sets(batch.column(1), length):
                 sizes.append(len(own))
                 nodes.append(node_of(own))
                 points.append(counts_of(own).tobytes())
+                fine.append(fine_counts_of(own).tobytes())
                 all_sets.append(own)
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.nulls(n, pa.int64())],
-                ["doc_id", "size", "node", "point", "seen"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.array(fine, pa.binary()), pa.nulls(n, pa.int64())],
+                ["doc_id", "size", "node", "point", "fine", "seen"],
             )
             if not n:
                 continue
@@ -75,8 +93,8 @@ def _summaries(length: int):
             often = seen >= max(8, FREQUENT * n)
             k = int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.array(flat[starts[often]].view(np.int64)), pa.nulls(k, pa.binary()), pa.array(seen[often])],
-                ["doc_id", "size", "node", "point", "seen"],
+                [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.array(flat[starts[often]].view(np.int64)), pa.nulls(k, pa.binary()), pa.nulls(k, pa.binary()), pa.array(seen[often])],
+                ["doc_id", "size", "node", "point", "fine", "seen"],
             )
 
     return run
@@ -132,8 +150,6 @@ class PointTree:
     """An R-tree over count vectors: each box keeps its largest counts, smallest size and component."""
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, component: np.ndarray):
-        counts = counts.astype(np.int32)
-        counts[counts == 65535] = 1 << 24  # a full counter bounds nothing
         same = np.ones(len(sizes), bool)
         self.levels = [(counts, sizes, sizes, component, same)]
         while len(self.levels[-1][1]) > 1:
@@ -172,55 +188,102 @@ class PointTree:
             a, b = (np.concatenate(z) for z in zip(*found)) if found else (a[:0], b[:0])
         return (a, b) if len(self.levels) > 1 else (a[:0], b[:0])
 
-    def neighbours(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of the same pairs, those of points next to each other and with the first of their leaf."""
-        n = len(self.levels[0][1])
-        i = np.arange(1, n)
-        a, b = np.r_[i - 1, i - i % LEAF], np.r_[i, i]
-        own = a < b
-        a, b = a[own], b[own]
-        own = self._near(0, a, b, percent)
-        return a[own], b[own]
+
+def _counts(rows: pa.Table) -> np.ndarray:
+    counts = np.frombuffer(b"".join(rows.column("point").to_pylist()), "<u2").reshape(-1, COORDINATES).astype(np.int32)
+    counts[counts == 65535] = 1 << 24  # a full counter bounds nothing
+    return counts
 
 
-def _search(percent: int, every: bool):
+def _bounded(counts: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose summed minima leave room for a link."""
+    keep = [np.zeros(0, bool)]
+    for i in range(0, len(a), 1 << 14):
+        x, y = a[i : i + (1 << 14)], b[i : i + (1 << 14)]
+        shared = np.minimum(counts[x], counts[y]).sum(axis=1)
+        keep.append((100 + percent) * shared >= percent * (size[x] + size[y]))
+    keep = np.concatenate(keep)
+    return a[keep], b[keep]
+
+
+def _in_leaves(rows: pa.Table, group: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Pairs of points next to each other in the leaves of every group's tree, for all groups at once.
+
+    The trees are packed in :data:`ORDERS` orders, first by size and then at
+    random, the same in all groups: each point of a group of near copies gets
+    several partners, which nearly always connect the group.
+    """
+    node, size = rows.column("node").to_numpy(), rows.column("size").to_numpy()
+    first = np.lexsort((node, group))
+    first = first[np.r_[True, (group[first][1:] != group[first][:-1]) | (node[first][1:] != node[first][:-1])]]
+    rows, group, node, size = rows.take(pa.array(first)), group[first], node[first], size[first]
+    counts, pairs = _counts(rows), []
+    for turn in range(ORDERS):
+        with np.errstate(over="ignore"):
+            key = size if turn == 0 else mix(node.view(np.uint64) + np.uint64(turn))
+        order = np.lexsort((node, key, group))
+        near = np.flatnonzero(group[order][1:] == group[order][:-1])
+        x, y = order[near], order[near + 1]
+        pairs.append(np.minimum(x, y) * len(node) + np.maximum(x, y))
+    a, b = np.divmod(np.unique(np.concatenate(pairs)), len(node))
+    a, b = np.where(size[a] <= size[b], a, b), np.where(size[a] <= size[b], b, a)
+    return *_bounded(counts, size, a, b, percent), rows
+
+
+def _search(percent: int, every: bool, one_in: int):
     """Candidate pairs of each group; rows of a group follow each other."""
 
-    def of_group(rows: pa.Table, done: set) -> tuple[list, list]:
-        node = rows.column("node").to_numpy()
-        _, first = np.unique(node, return_index=True)
-        size = rows.column("size").to_numpy()[first]
-        order = first[np.argsort(size, kind="stable")]
-        node, size = node[order], np.sort(size, kind="stable")
-        early = rows.column("early").to_numpy()[order]
-        points = np.frombuffer(b"".join(rows.column("point").take(pa.array(order)).to_pylist()), "<u2").reshape(-1, COORDINATES)
-        tree = PointTree(points, size, rows.column("component").to_numpy()[order])
-        a, b = tree.pairs(percent) if every else tree.neighbours(percent)
+    def in_tree(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        _, first = np.unique(rows.column("node").to_numpy(), return_index=True)
+        rows = rows.take(pa.array(first[np.argsort(rows.column("size").to_numpy()[first], kind="stable")]))
+        tree = PointTree(_counts(rows), rows.column("size").to_numpy(), rows.column("component").to_numpy())
+        return *tree.pairs(percent), rows
+
+    def in_small(rows: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        """All pairs of groups that are a single leaf or little more."""
+        after = np.repeat(np.cumsum(sizes), sizes) - np.arange(rows.num_rows) - 1
+        a = np.repeat(np.arange(rows.num_rows), after)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
+        component, size = rows.column("component").to_numpy(), rows.column("size").to_numpy()
+        own = component[a] != component[b]
+        a, b = a[own], b[own]
+        a, b = np.where(size[a] <= size[b], a, b), np.where(size[a] <= size[b], b, a)
+        return *_bounded(_counts(rows), size, a, b, percent), rows
+
+    def pairs(found: tuple[np.ndarray, np.ndarray, pa.Table]) -> np.ndarray:
+        a, b, rows = found
+        node, size, early = (rows.column(c).to_numpy() for c in ("node", "size", "early"))
         own = early[a] | ((size[a] == size[b]) & early[b])  # the smaller set has the shingle among its first
-        new = {(min(x, y), max(x, y)) for x, y in zip(node[a[own]].tolist(), node[b[own]].tolist())} - done
-        done |= new
-        return [x for x, _ in new], [y for _, y in new]
+        a, b = node[a[own]], node[b[own]]
+        found = np.stack([np.minimum(a, b), np.maximum(a, b)])
+        if one_in > 1:
+            with np.errstate(over="ignore"):
+                drawn = mix(found[0].view(np.uint64) * np.uint64(3) + found[1].view(np.uint64))
+            found = found[:, drawn % np.uint64(one_in) == 0]
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[tuple[int, int]] = set()
         held: list[pa.RecordBatch] = []
 
         def groups(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal held
             rows = pa.Table.from_batches(held).combine_chunks()
             keys = np.stack([rows.column(c).to_numpy() for c in ("shingle", "block_a", "block_b")])
-            cuts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]).tolist()
-            cuts += [rows.num_rows] if last else []
-            a, b = [], []
-            for i, j in zip(cuts[:-1], cuts[1:]):
-                if j - i > 1:
-                    x, y = of_group(rows.slice(i, j - i), done)
-                    a += x
-                    b += y
+            cuts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0), last])
+            whole = rows.slice(0, cuts[-1])
             held = [] if last else rows.slice(cuts[-1]).to_batches()
-            if len(done) > 1_000_000:
-                done.clear()  # it only saves repeats
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            if every:
+                sizes = np.diff(cuts)
+                large = sizes > 4 * LEAF
+                found = [pairs(in_tree(rows.slice(cuts[i], sizes[i]))) for i in np.flatnonzero(large).tolist()]
+                small = whole.filter(pa.array(np.repeat(~large, sizes)))
+                if small.num_rows:
+                    found.append(pairs(in_small(small, sizes[~large])))
+            else:
+                found = [pairs(_in_leaves(whole, np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)), percent))] if whole.num_rows else []
+            if found:
+                a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
         for batch in batches:
             if batch.num_rows:
@@ -232,12 +295,12 @@ def _search(percent: int, every: bool):
     return run
 
 
-def _candidates(points: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs of nodes in one group that the tree cannot tell apart."""
-    search = _search(percent, every)
+def _candidates(met: DataFrame, nodes: DataFrame, percent: int, every: bool, one_in: int = 1) -> DataFrame:
+    """Distinct pairs of nodes in one group that the tree cannot tell apart; of them, one in ``one_in``."""
+    search = _search(percent, every, one_in)
     blocks = F.floor((F.col("members") - 1) / BLOCK).cast("int") + 1
     own = F.pmod(F.xxhash64("node", "shingle"), blocks).cast("int")
-    rows = points.withColumn("own", own)
+    rows = met.join(nodes.select("node", "size", "point"), "node").withColumn("own", own)
     if every:  # each block meets each other block of its group
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     else:
@@ -252,6 +315,23 @@ def _candidates(points: DataFrame, percent: int, every: bool) -> DataFrame:
     )
 
 
+def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their finer points still allow."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            need = percent * (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy())
+            fine = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())
+            bound = [fine_bound(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) for x, y in fine]
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.array(bound, np.int64) >= need))
+
+    return (
+        pairs.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("fine").alias("of_a")), "a")
+        .join(nodes.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("fine").alias("of_b")), "b")
+        .mapInArrow(check, "a long, b long")
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
 
@@ -298,7 +378,9 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             )
 
     with_bit = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS)).alias("bit"))
-    rows = with_bit.mapInArrow(run, "doc_id long, node long, shingles binary")
+    path = scratch_path(texts.sparkSession, "sets")
+    with_bit.mapInArrow(run, "doc_id long, node long, shingles binary").write.parquet(path)
+    rows = texts.sparkSession.read.parquet(path)
     return rows.join(wanted, ["doc_id", "node"]).select("node", "shingles").dropDuplicates(["node"])
 
 
@@ -318,7 +400,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     path = scratch_path(spark, "summaries")
-    texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, seen long").write.parquet(path)
+    texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, fine binary, seen long").write.parquet(path)
     summaries = spark.read.parquet(path)
     documents = summaries.where("seen is null")
     frequent = (
@@ -330,31 +412,49 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     shared = spark.sparkContext.broadcast((names[order], seen[order]))
 
     nodes = documents.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("point").alias("point")
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("point").alias("point"), F.first("fine").alias("fine")
     )
+    path = scratch_path(spark, "nodes")
+    nodes.write.parquet(path)
+    nodes = spark.read.parquet(path)
     group = Window.partitionBy("shingle")
     met = (
         texts.select("text").mapInArrow(_group_keys(length, percent, shared), "shingle long, node long, early boolean")
         .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group), "members": F.count("node").over(group)})
-        .where("low <> high").drop("low", "high")
-    )
-    path = scratch_path(spark, "points")
-    met.join(nodes, "node").write.parquet(path)
-    points = spark.read.parquet(path)
-    path = scratch_path(spark, "sets")
-    _sets_of(texts, points.select("node", "doc_id").distinct(), length).write.parquet(path)
-    sets = spark.read.parquet(path)
-
-    near = _candidates(points.withColumn("component", F.col("node")), percent, every=False)
-    links = _verified(near, sets, percent).checkpoint()
-    connected = components(links)
-    placed = (
-        points.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        .withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
         .where("low <> high")
+        .withColumn("several", F.max((F.col("node") != F.col("low")) & (F.col("node") != F.col("high"))).over(group))
     )
-    more = _verified(_candidates(placed, percent, every=True), sets, percent).checkpoint()
-    connected = components(links.unionAll(more)).checkpoint()
+    path = scratch_path(spark, "groups")
+    met.write.parquet(path)
+    met = spark.read.parquet(path)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "pairs")
+        _close(pairs, nodes, percent).write.parquet(path)
+        pairs = spark.read.parquet(path)
+        named = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+        sets = _sets_of(texts, nodes.join(named, "node").select("node", "doc_id"), length)
+        return _verified(pairs, sets, percent).checkpoint()
+
+    # Most groups have two nodes, and so one pair. Trees are built for the others.
+    couples = met.where("not several and early").select(F.col("low").alias("a"), F.col("high").alias("b"))
+    met = met.where("several").drop("low", "high")
+    near = _candidates(met.withColumn("component", F.col("node")), nodes, percent, every=False)
+    tested = near.unionAll(couples).distinct().checkpoint()
+    links = verified(tested)
+    # One link spares a point all other pairs with the same component, so large
+    # groups begin with a part of their pairs. The last search leaves out none.
+    for groups, one_in in (met.where(F.col("members") > 4 * LEAF), 16), (met, 1):
+        connected = components(links)
+        placed = (
+            groups.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
+            .where("low <> high").drop("low", "high")
+        )
+        more = _candidates(placed, nodes, percent, True, one_in).join(tested, ["a", "b"], "left_anti").checkpoint()
+        links = links.unionAll(verified(more))
+        tested = tested.unionAll(more)
+    connected = components(links).checkpoint()
 
     named = documents.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
