@@ -149,7 +149,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         passages = docs.sparkSession.sparkContext.broadcast(index_passages(block.toArrow()))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in tx.slices(batches):
                 yield pa.RecordBatch.from_pylist(list(_hits(batch, passages.value)), schema=_ARROW_HITS)
 
         return texts.mapInArrow(find, _HITS)
@@ -188,7 +188,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         passages = docs.sparkSession.sparkContext.broadcast(index_passages(block.toArrow()))
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in tx.slices(batches):
                 rows = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows), batch.column(text)], ["doc_id", "text"])
                 yield batch.filter(pa.array([not x["spans"] for x in _hits(rows, passages.value)], pa.bool_()))
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from routeflow.llm.graph import components
 from routeflow.llm.shingles import shingle_sets
-from routeflow.llm.text import mix
+from routeflow.llm.text import mix, slices
 from routeflow.session import scratch_path
 
 COORDINATES = 64
@@ -87,7 +87,8 @@ def _summaries(length: int):
             )
             if not n:
                 continue
-            flat = np.sort(np.concatenate(all_sets))
+            flat = np.concatenate(all_sets)
+            flat.sort()
             starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]]) if len(flat) else np.zeros(0, np.int64)
             seen = np.diff(np.r_[starts, len(flat)])
             often = seen >= max(8, FREQUENT * n)
@@ -123,7 +124,7 @@ def _group_keys(length: int, percent: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, seen = shared.value
         done: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             keys, nodes, early = [np.zeros(0, np.uint64)], [], []
             for own in shingle_sets(batch.column(0), length):
                 node = node_of(own)
@@ -368,7 +369,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             bit = batch.column(2).to_numpy()
             own = batch.filter(pa.array((shared.value[bit >> 3] >> (bit & 7)) & 1 == 1))
             sets = list(shingle_sets(own.column(1), length))

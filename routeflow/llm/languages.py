@@ -76,7 +76,7 @@ def gram_shares(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in tx.slices(batches):
             for lang in batch.column(1).unique().to_pylist():
                 own = batch.filter(pa.compute.equal(batch.column(1), lang))
                 total = counts.setdefault(lang, np.zeros(1 << GRAM_BITS, np.int64))
@@ -176,7 +176,7 @@ def predict_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(LanguageFilter(labelled))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.slices(batches):
             names, scores = model.value.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]

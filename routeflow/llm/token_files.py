@@ -67,7 +67,7 @@ _kind[65:91] = _kind[97:123] = _kind[0x80:0xC0] = _kind[0xC3:0xC6] = _LETTER
 _ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 # Slots of a worker's table of known pieces, 14 bytes each, and the longest piece it takes.
-_SLOTS = 1 << 22
+_SLOTS = 1 << 21
 _LONGEST = 10_000
 
 
@@ -341,7 +341,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             held.clear()
             return out
 
-        for batch in batches:
+        for batch in tx.slices(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 held += [ids, end]

@@ -47,7 +47,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_ALPHABET**3, np.int64)
-        for batch in batches:
+        for batch in tx.slices(batches):
             data, offsets = tx.flat_bytes(batch.column(0))
             for i, j in tx.row_blocks(offsets):
                 x = _letter[data[offsets[i] : offsets[j]]].astype(np.int32)
@@ -155,16 +155,24 @@ def text_features(column: pa.Array, model: np.ndarray) -> Iterator[tuple[int, in
         yield i, j, features, docs
 
 
-def _fit(toxic: np.ndarray, features: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _fit(toxic: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression on the presence of features that lean to toxic texts: features, weights, intercept."""
-    names, place = np.unique(features, return_inverse=True)
-    bad = np.bincount(place, toxic[docs], len(names))
-    good = np.bincount(place, ~toxic[docs], len(names))
-    n_bad, n_good = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    lean = (bad >= 3) & (bad / n_bad > 5 * (good + 0.5) / n_good)
+    n_bad, n_good = int(toxic.sum()), int((~toxic).sum())
+    names, bad = np.unique(np.concatenate([x for x, t in zip(sets, toxic) if t]), return_counts=True)
+    names, bad = names[bad >= 3], bad[bad >= 3]
+    good = np.zeros(len(names))
+    places = []
+    for own, t in zip(sets, toxic):
+        place = np.searchsorted(own, names) if len(own) else np.zeros(0, np.int64)
+        place = np.flatnonzero(own[np.minimum(place, len(own) - 1)] == names) if len(own) else place
+        places.append(place.astype(np.int32))
+        if not t:
+            good[place] += 1
+    lean = bad / n_bad > 5 * (good + 0.5) / n_good
     index = np.cumsum(lean) - 1
-    own = lean[place]
-    x, d, names = index[place[own]], docs[own], names[lean]
+    places = [index[x[lean[x]]] for x in places]
+    x, d = np.concatenate(places), np.repeat(np.arange(len(places)), [len(p) for p in places])
+    names = names[lean]
     weights, intercept = np.zeros(len(names)), math.log(n_bad / n_good)
     norm = np.maximum(1.0, np.bincount(d, minlength=len(toxic)))[d]
     step, squares = 0.5, np.full(len(names), 1e-8)
@@ -186,7 +194,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_labe
     be learned, and every text scores the share of toxic rows (0 without any).
     """
     def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.slices(batches):
             found: list[bytes] = []
             for i, j, features, of in text_features(batch.column(0), model):
                 pairs = np.unique(of.astype(np.uint64) << np.uint64(32) | features)
@@ -207,7 +215,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_labe
     if toxic.all() or not toxic.any():
         return np.zeros(0, np.uint32), np.zeros(0), 30.0 if toxic.any() else -30.0
     sets = [np.frombuffer(x, np.uint32) for x in rows.column("features").to_pylist()]
-    return _fit(toxic, np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+    return _fit(toxic, sets)
 
 
 class ToxicityModel:
@@ -242,7 +250,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     model = docs.sparkSession.sparkContext.broadcast(ToxicityModel(docs, labels, max_labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
@@ -254,7 +262,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_l
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.slices(batches):
             yield batch.filter(pa.array(model.value.score(batch.column(text)) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
