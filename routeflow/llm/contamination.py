@@ -125,6 +125,7 @@ def _hits(batch: pa.RecordBatch, passages: Passages) -> Iterator[dict]:
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The items (id as text, text) in parts of about :data:`BLOCK_BYTES`."""
+    tx.small_batches(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(size // BLOCK_BYTES) + 1

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from routeflow.llm.graph import components
 from routeflow.llm.shingles import shingle_sets
-from routeflow.llm.text import mix, slices
+from routeflow.llm.text import mix, slices, small_batches
 from routeflow.session import scratch_path
 
 COORDINATES = 64
@@ -398,6 +398,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     verified by 32 bits of each.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     path = scratch_path(spark, "summaries")

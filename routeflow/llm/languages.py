@@ -111,6 +111,7 @@ class LanguageFilter:
 
     def __init__(self, docs: DataFrame):
         """Learn from the texts and non-null languages of ``docs`` (text, lang)."""
+        tx.small_batches(docs.sparkSession)
         self.languages, self.prior, shares = gram_shares(docs)
         n = len(self.languages)
         words = -(-max(n, 1) // 8)

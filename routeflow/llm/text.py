@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes of text hashed at a time; a longer text is hashed alone.
 BLOCK_BYTES = 1 << 20
@@ -76,6 +77,11 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python workers 2000 at a time, since texts make long rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Record batches cut into parts of about ``size`` bytes, which bounds what a worker holds beside them."""
     for batch in batches:

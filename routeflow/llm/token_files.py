@@ -351,6 +351,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if held:
             yield segment()
 
+    tx.small_batches(docs.sparkSession)
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id")

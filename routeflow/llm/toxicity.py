@@ -223,6 +223,7 @@ class ToxicityModel:
 
     def __init__(self, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED):
         """Count the characters of all texts in ``docs`` and learn from ``labels`` (see :func:`fit_toxicity`)."""
+        tx.small_batches(docs.sparkSession)
         self.characters = character_model(docs)
         self.names, self.weights, self.intercept = fit_toxicity(docs, labels, self.characters, max_labelled)
         self.known = np.zeros(1 << 20, bool)
