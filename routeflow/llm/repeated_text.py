@@ -216,8 +216,10 @@ def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     Prefixes of under 16 bytes are read off the sorted suffixes.
     """
     order, shared = suffix_order(data)
-    n = len(data)
-    before = data[order - 1]  # the Burrows-Wheeler transform
+    # The empty suffix comes first; it stands for the end of the text, which is no byte (-1).
+    order, shared = np.r_[len(data), order], np.r_[np.int16(0), shared]
+    n = len(order)
+    before = np.where(order > 0, data[order - 1], np.int16(-1)).astype(np.int16)  # the Burrows-Wheeler transform
     back = np.empty(n, np.int32)
     back[np.argsort(before, kind="stable")] = np.arange(n, dtype=np.int32)
     prefix = np.where(shared < 16, shared, length).astype(np.int16)
@@ -236,7 +238,7 @@ def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         rows = np.arange(total[-1]) + np.repeat(low - total + sizes, sizes)
         mapped, byte = back[rows], before[rows]
         # Within an interval, rows with the same byte keep their order and stay together.
-        group = own.astype(np.int64) << 8 | byte
+        group = own.astype(np.int64) << 9 | (byte + 1)
         by_group = np.argsort(group, kind="stable")
         group = group[by_group]
         first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
@@ -245,7 +247,7 @@ def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         new = prefix[high] == length
         low, high = low[new], high[new]
         prefix[high] = k
-    return order, prefix[:-1]
+    return order[1:], prefix[1:-1]
 
 
 def repeated_strings(docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
