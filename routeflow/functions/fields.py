@@ -10,7 +10,7 @@ seven header fields, then the node tokens in travel order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Names and positions of the seven header fields of a route line.
@@ -125,3 +125,13 @@ def link_pairs(tokens: Column, n_node: Column) -> Column:
         F.slice(tokens, 2, k),
         lambda a, b: F.struct(a.alias("a"), b.alias("b")),
     )
+
+
+def shared_rows(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator of one row each.
+
+    Filters that only one use of ``rows`` has stay above the generator, so
+    uses in several branches of a plan keep the same input, which Spark then
+    computes once.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import fields as fx
-from ..session import BROADCAST_MAX_ROWS, checked_broadcast
+from ..session import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 
 
 def link_flows(links: DataFrame, by: tuple[str, ...] = ("uc",)) -> DataFrame:
@@ -172,27 +172,65 @@ def zone_connector_loads(routes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_routes"), F.sum("abs_demand").alias("demand"))
 
 
-# Largest gap between a pair's summed route shares and a whole (100, or 1 when
-# shares are fractions) that rounding of each share to two decimals explains.
+# Rounding to two decimals moves a route's share by this much at most.
 SHARE_ROUNDING_PER_ROUTE = 0.005
 
 
 def od_share_consistency(routes: DataFrame) -> DataFrame:
     """Origin-destination pairs whose route shares do not add up to a whole.
 
-    Per ``(file, o, d, uc)`` the route shares ``pct_demand`` should sum to 100
-    (or to 1 when a file keeps shares as fractions: every share of the pair
-    at most 1), up to rounding of each share to two decimals. Output the pairs
-    whose sum misses by more than that, with the sum, the whole expected and
-    the routes.
+    Per ``(file, o, d, uc)`` the route shares ``pct_demand`` should sum to
+    100, or to 1 in a file that keeps shares as fractions (none of its shares
+    is above 1), up to rounding of each share to two decimals. Output the
+    pairs whose sum misses by more than that, with the sum, the whole expected
+    and the routes. A NaN share makes its pair's sum NaN, which is reported.
     """
+    share = F.col("pct_demand")
     per_pair = routes.groupBy("file", "o", "d", "uc").agg(
-        F.count(F.lit(1)).alias("n_routes"),
-        F.sum("pct_demand").alias("pct_total"),
-        F.max("pct_demand").alias("_max_share"),
+        F.count(F.lit(1)).alias("n_routes"), F.sum(share).alias("pct_total"), F.max(F.when(~F.isnan(share), share)).alias("_most")
+    )
+    whole = F.when(F.max("_most") <= 1.0, F.lit(1.0)).otherwise(F.lit(100.0))
+    per_file = per_pair.groupBy(F.col("file").alias("_file")).agg(whole.alias("pct_whole"))
+    checked = per_pair.join(bounded_broadcast(per_file), F.col("file").eqNullSafe(F.col("_file")))
+    off = F.abs(F.col("pct_total") - F.col("pct_whole")) > F.col("n_routes") * F.lit(SHARE_ROUNDING_PER_ROUTE) + F.lit(1e-9)
+    return checked.where(off | F.col("pct_total").isNull() | F.isnan("pct_total")).select(
+        "file", "o", "d", "uc", "n_routes", "pct_total", "pct_whole"
+    )
+
+
+def link_flow_difference(links: DataFrame, runs: DataFrame, first: tuple, second: tuple) -> DataFrame:
+    """Link loads of two model runs side by side, per ``(time_period, a, b)``.
+
+    ``links`` has ``file``; ``runs`` gives each file's ``scenario, year,
+    version`` and ``time_period``, and a run is named by the first three. A
+    link that only one run uses counts as 0 in the other. ``difference`` is
+    the second load less the first, rounded to 6 decimals. Both runs are
+    summed in one grouped aggregate.
+    """
+    def is_run(run: tuple) -> F.Column:
+        return (F.col("scenario") == run[0]) & (F.col("year") == run[1]) & (F.col("version") == run[2])
+
+    files = runs.where(is_run(first) | is_run(second)).select(
+        F.col("file").alias("_file"), "time_period", is_run(first).alias("_first"), is_run(second).alias("_second")
+    )
+    used = links.where(F.col("b").isNotNull()).join(bounded_broadcast(files), F.col("file") == F.col("_file"))
+    load = lambda run: F.sum(F.when(F.col(run), F.col("abs_demand")).otherwise(F.lit(0.0)))
+    return (
+        used.groupBy("time_period", "a", "b").agg(load("_first").alias("flow_1"), load("_second").alias("flow_2"))
+        .withColumn("difference", F.round(F.col("flow_2") - F.col("flow_1"), 6))
+    )
+
+
+def turning_flows(routes: DataFrame) -> DataFrame:
+    """Demand of each turning movement: from link ``(a, via)`` to link ``(via, b)``, per user class.
+
+    Every three consecutive nodes of a route make one movement, among the
+    nodes that its line has.
+    """
+    tokens = routes.select("uc", "abs_demand", "n_node", fx.all_tokens(F.col("tail")).alias("_t"))
+    last = F.least(F.col("n_node"), F.size("_t")).cast("int") - 2
+    moves = tokens.where(last >= 1).select("uc", "abs_demand", "_t", F.explode(F.sequence(F.lit(1), last)).alias("_i"))
+    node = lambda i: F.get("_t", F.col("_i") + i)
+    return moves.groupBy(node(-1).alias("a"), node(0).alias("via"), node(1).alias("b"), "uc").agg(
+        F.count(F.lit(1)).alias("n_movements"), F.sum("abs_demand").alias("flow")
     )
-    whole = F.when(F.col("_max_share") <= 1.0, F.lit(1.0)).otherwise(F.lit(100.0))
-    tolerance = F.col("n_routes") * F.lit(SHARE_ROUNDING_PER_ROUTE) * whole / 100.0 + F.lit(1e-9)
-    checked = per_pair.select("file", "o", "d", "uc", "n_routes", "pct_total", whole.alias("pct_whole"), tolerance.alias("_tol"))
-    off = F.abs(F.col("pct_total") - F.col("pct_whole")) > F.col("_tol")
-    return checked.where(off | F.col("pct_total").isNull() | F.isnan("pct_total")).drop("_tol")

@@ -57,8 +57,8 @@ def routes_to_links(routes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     With ``m`` tokens after the seventh field there are ``min(n - 1, m)``
     links; link ``i`` joins token ``i - 1`` to token ``i``, and ``b`` is null
     where the line stops short of it. Routes of fewer than two declared nodes
-    give none. The whole expansion is one narrow stage: filter, one array of
-    pairs per route, then ``posexplode``; no shuffle and no Python.
+    give none. The whole expansion is one narrow stage: filter, one number per
+    link, and the two nodes read by it; no shuffle and no Python.
     """
     linked = drop_linkless_routes(routes)
     if "tokens" in linked.columns:
@@ -71,9 +71,9 @@ def routes_to_links(routes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # Split once in a projection under the generator; inside it the tokens
     # would be split again for every reference.
     tokenized = linked.select(*carried, tokens.alias("_tokens"))
-    pairs_col = fx.link_pairs(F.col("_tokens"), F.col("n_node"))
-    exploded = tokenized.select(*carried, F.posexplode(pairs_col).alias("pos", "_pair"))
-    pairs = exploded.select(*carried, "pos", F.col("_pair.a").alias("a"), F.col("_pair.b").alias("b"))
+    n_links = F.least(F.col("n_node") - 1, F.size("_tokens")).cast("int")
+    exploded = tokenized.where(n_links >= 1).select(*carried, "_tokens", F.explode(F.sequence(F.lit(0), n_links - 1)).alias("pos"))
+    pairs = exploded.select(*carried, "pos", F.get("_tokens", "pos").alias("a"), F.get("_tokens", F.col("pos") + 1).alias("b"))
     return shape_link_table(pairs, keep)
 
 
@@ -143,7 +143,7 @@ def pair_adjacent_nodes(nodes: DataFrame, path_key: Sequence[str] = ("path_id",)
     each task before the shuffle.
     """
     keys = list(path_key)
-    distinct = nodes.where(F.col("node").isNotNull()).dropDuplicates()
+    distinct = fx.shared_rows(nodes.where(F.col("node").isNotNull()).dropDuplicates())
     starts = distinct.where(F.col("pos") < F.col("n_node") - 1)
     following = distinct.select(*keys, (F.col("pos") - 1).alias("pos"), F.col("node").alias("b"))
     paired = starts.join(following, [*keys, "pos"], "left").withColumnRenamed("node", "a")

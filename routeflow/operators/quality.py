@@ -75,6 +75,7 @@ def node_table_gaps(nodes: DataFrame, salts: int = GAP_SALTS) -> DataFrame:
     per_pos = distinct.groupBy("path_id", "pos").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("n_node").alias("_n_node")
     )
+    per_pos = fx.shared_rows(per_pos)
     surely_in = (F.col("pos") >= 0) & (F.col("pos") < F.col("_n_node"))
     is_doubtful = ~surely_in & (F.col("pos") >= 0)
     per_path = per_pos.groupBy("path_id").agg(

@@ -51,11 +51,6 @@ def linkless_routes(routes: DataFrame) -> DataFrame:
     return routes.where(F.col("n_node") < 2).drop("tail")
 
 
-def node_tokens(routes: DataFrame) -> DataFrame:
-    """Add ``tokens``: the tail split on every comma ('' is one empty token)."""
-    return routes.withColumn("tokens", fx.all_tokens(F.col("tail")))
-
-
 def node_sequence(routes: DataFrame) -> DataFrame:
     """Replace ``tail`` by ``nodes``: its first ``n_node`` tokens, verbatim.
 

@@ -120,6 +120,21 @@ def link_flows(spark: SparkSession, folder: str) -> DataFrame:
     return flows.link_flows(_links(spark, folder))
 
 
+# The runs that link_flow_difference compares: scenario, year and version.
+COMPARED_RUNS = (("quenmoor_base", 2036, 41), ("quenmoor_ds1", 2036, 41))
+
+
+def link_flow_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Link loads of the two :data:`COMPARED_RUNS` with their difference, per time period."""
+    links = routes_to_links(routes.parse_routes(tables.route_lines(spark, folder, "run_lines")), keep=("file",))
+    return flows.link_flow_difference(links, tables.route_files(spark, folder, "run_files"), *COMPARED_RUNS)
+
+
+def turning_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Turning movements at every junction: traversals and demand per user class."""
+    return flows.turning_flows(_routes(spark, folder))
+
+
 def select_link_od(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination pairs whose routes use the link :data:`SELECTED_LINK`.
 
@@ -132,7 +147,7 @@ def select_link_od(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Files listed without lines, and files with lines that are not listed."""
-    delivered = tables.route_lines(spark, folder, spread=False)
+    delivered = tables.route_lines(spark, folder)
     return manifest.manifest_reconciliation(tables.route_files(spark, folder), delivered)
 
 
@@ -428,10 +443,34 @@ OD_SHARE_CONSISTENCY_SQL = (
     "WITH " + CLASSIFIED_LINES_SQL
     + """, pairs AS (
   SELECT file, o, d, uc, count(*) AS n_routes, sum(pct_demand) AS pct_total,
-         CASE WHEN max(pct_demand) <= 1.0 THEN 1.0 ELSE 100.0 END AS pct_whole
+         max(pct_demand) FILTER (NOT isnan(pct_demand)) AS most
   FROM routes GROUP BY file, o, d, uc
+), wholes AS (
+  SELECT file, CASE WHEN max(most) <= 1.0 THEN 1.0 ELSE 100.0 END AS pct_whole FROM pairs GROUP BY file
 )
-SELECT file, o, d, uc, n_routes, pct_total, pct_whole FROM pairs
-WHERE abs(pct_total - pct_whole) > n_routes * 0.005 * pct_whole / 100.0 + 1e-9
+SELECT file, o, d, uc, n_routes, pct_total, pct_whole FROM pairs JOIN wholes USING (file)
+WHERE abs(pct_total - pct_whole) > n_routes * 0.005 + 1e-9
    OR pct_total IS NULL OR isnan(pct_total)"""
 )
+
+LINK_FLOW_DIFFERENCE_SQL = (
+    "WITH " + CLASSIFIED_LINES_SQL.replace("FROM route_lines", "FROM run_lines")
+    + """, used AS (
+  SELECT f.time_period, l.a, l.b, l.abs_demand, f.scenario = 'quenmoor_base' AS is_first
+  FROM links l JOIN run_files f ON l.file = f.file
+  WHERE l.b IS NOT NULL AND f.year = 2036 AND f.version = 41 AND f.scenario IN ('quenmoor_base', 'quenmoor_ds1')
+), loads AS (
+  SELECT time_period, a, b, sum(CASE WHEN is_first THEN abs_demand ELSE 0 END) AS flow_1,
+         sum(CASE WHEN is_first THEN 0 ELSE abs_demand END) AS flow_2
+  FROM used GROUP BY time_period, a, b
+)
+SELECT *, round(flow_2 - flow_1, 6) AS difference FROM loads"""
+)
+
+TURNING_FLOWS_SQL = (
+    "WITH " + CLASSIFIED_LINES_SQL
+    + """SELECT t[i] AS a, t[i + 1] AS via, t[i + 2] AS b, uc, count(*) AS n_movements, sum(abs_demand) AS flow
+FROM (SELECT *, string_split(tail, ',') AS t FROM routes) r,
+     unnest(generate_series(1, least(n_node, len(t)) - 2)) AS g(i)
+GROUP BY ALL"""
+)

@@ -16,56 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def route_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
-    """Raw route lines as ``(file, line_no, value)``.
+def route_lines(spark: SparkSession, folder: str, name: str = "route_lines") -> DataFrame:
+    """Raw route lines as ``(file, line_no, value)``, from the table ``name``."""
+    return read_table(spark, folder, name).select("file", "line_no", "value")
 
-    Parsing a line costs far more than reading it, so when the scan cannot
-    keep every core busy (a small table stored as a few large row groups;
-    see :func:`spread_small_input`), the lines are first spread round-robin
-    over all cores. A large table already has many more busy partitions than
-    cores and is read as it lies, without a shuffle. Jobs that only count or
-    list lines pass ``spread=False``.
-    """
-    lines = read_table(spark, folder, "route_lines").select("file", "line_no", "value")
-    return spread_small_input(spark, lines) if spread else lines
 
-
-# Row-group size Parquet writers use unless told otherwise (parquet.block.size).
-DEFAULT_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over every core when its scan cannot keep them all busy.
-
-    A Parquet split reads data only if a row group starts in it, so a small
-    table of a few large row groups may be cut into many splits of which
-    only a few hold rows. With fewer files than cores, the partitions that
-    can hold rows are bounded by the files and by the bytes over the row-group
-    size (file sizes come from the file system, a few metadata calls). With
-    at least as many files as cores, or a large table, the scan is read as
-    it lies, without a shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions < cores:
-        return df.repartition(cores)
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return df
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    row_group = int(hadoop_conf.get("parquet.block.size", str(DEFAULT_ROW_GROUP_BYTES)))
-    jvm = spark.sparkContext._jvm
-    size = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        size += path.getFileSystem(hadoop_conf).getFileStatus(path).getLen()
-    busy = min(partitions, max(len(files), -(-size // row_group)))
-    return df.repartition(cores) if busy < cores else df
-
-
-def route_files(spark: SparkSession, folder: str) -> DataFrame:
+def route_files(spark: SparkSession, folder: str, name: str = "route_files") -> DataFrame:
     """The run manifest: one row per route file."""
-    return read_table(spark, folder, "route_files")
+    return read_table(spark, folder, name)
 
 
 def route_nodes(spark: SparkSession, folder: str) -> DataFrame:

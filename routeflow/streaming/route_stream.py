@@ -21,18 +21,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.links import LINK_COLUMNS
 from ..plans.ingest import OUTCOME_LINK, QUARANTINE_SCHEMA, ROWS_SCHEMA, write_ingest
-from ..sources.route_text import relative_name
+from ..sources.route_text import literal_path, relative_name
 
 STREAM_ROWS_SCHEMA = f"{ROWS_SCHEMA}, batch_id BIGINT"
 STREAM_QUARANTINE_SCHEMA = f"{QUARANTINE_SCHEMA}, batch_id BIGINT"
 
 
+# Spark's file source forgets files older than this, counted back from the newest
+# one it has seen. A file that arrives late keeps its old modification time, so
+# the limit is set beyond any real delay.
+MAX_FILE_AGE = "36500d"
+
+
 def watch_route_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines ``(file, split_start, value)`` of files arriving under ``folder``."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    """Streaming lines ``(file, split_start, value)`` of files arriving under ``folder``.
+
+    Files whose name starts with ``_`` or ``.`` are taken for markers and unfinished copies, and ignored.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(folder)
+    raw = reader.load(literal_path(folder))
     return raw.select(
         relative_name(spark, folder, F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -32,7 +32,7 @@ SAMPLE_LINKS = [
     (3, 3, 1, 1, 3, "106", "107", 0.25, 100.0, 4),
 ]
 
-TABLES = ("route_lines", "route_files", "route_nodes", "link_store")
+TABLES = ("route_lines", "route_files", "route_nodes", "link_store", "run_lines", "run_files")
 
 
 def write_text(path: str, lines: list[str], newline: str = "\n", bom: bool = False, gz: bool = False) -> str:

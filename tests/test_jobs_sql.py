@@ -24,6 +24,8 @@ CASES = [
     (route_jobs.route_length_histogram, route_jobs.ROUTE_LENGTH_HISTOGRAM_SQL),
     (route_jobs.route_line_rejects, route_jobs.ROUTE_LINE_REJECTS_SQL),
     (route_jobs.link_flows, route_jobs.LINK_FLOWS_SQL),
+    (route_jobs.link_flow_difference, route_jobs.LINK_FLOW_DIFFERENCE_SQL),
+    (route_jobs.turning_flows, route_jobs.TURNING_FLOWS_SQL),
     (route_jobs.select_link_od, route_jobs.SELECT_LINK_OD_SQL),
     (route_jobs.manifest_reconciliation, route_jobs.MANIFEST_RECONCILIATION_SQL),
     (route_jobs.file_ingest_summary, route_jobs.FILE_INGEST_SUMMARY_SQL),

@@ -65,22 +65,12 @@ def test_select_link_needs_one_shuffle_and_no_link_rows(spark):
     assert "posexplode" not in plan
 
 
-def test_small_table_of_one_row_group_is_spread_over_all_cores(spark, tmp_path):
-    from routeflow.sources.tables import spread_small_input
-
-    one_file = str(tmp_path / "one")
-    spark.range(0, 20000).selectExpr("id", "repeat('x', 50) AS value").coalesce(1).write.parquet(one_file)
-    previous = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    spark.conf.set("spark.sql.files.openCostInBytes", "4096")
-    try:
-        df = spark.read.parquet(one_file)
-        assert df.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
-        assert "RoundRobinPartitioning" in plan_text(spread_small_input(spark, df))
-    finally:
-        for k, v in previous.items():
-            spark.conf.set(k, v)
-    many_files = str(tmp_path / "many")
-    spark.range(0, 20000).repartition(spark.sparkContext.defaultParallelism).write.parquet(many_files)
-    df = spark.read.parquet(many_files)
-    assert "RoundRobinPartitioning" not in plan_text(spread_small_input(spark, df))
+def test_reading_lines_never_shuffles_and_takes_any_folder_name(spark, tmp_path):
+    from routeflow.sources.tables import route_lines
+
+    folder = str(tmp_path / "data set")
+    rows = [("f", i, "x") for i in range(50)]
+    spark.createDataFrame(rows, "file string, line_no long, value string").repartition(8).write.parquet(f"{folder}/route_lines.parquet")
+    lines = route_lines(spark, folder)
+    assert "Exchange" not in plan_text(lines)
+    assert lines.count() == 50
