@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from routeflow.llm import text as tx
 
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 BLOCK_IDS = 1 << 19
 LANES = 1 << 10
 
@@ -170,12 +170,14 @@ class TextEncoder:
         if len(missing):
             _, first = np.unique(hashes[missing], return_index=True)
             new = missing[first]
-            self._learn(hashes[new], [data[starts[i] : ends[i]].tobytes() for i in new])
+            for i in range(0, len(new), 2000):  # the library's results are much larger than the ids
+                part = new[i : i + 2000]
+                self._learn(hashes[part], [data[starts[k] : ends[k]].tobytes() for k in part])
             slots = self._slots(hashes)
         lost = np.flatnonzero(self._hashes[slots] != hashes)
         lengths, at = self._length[slots].astype(np.int64), self._at[slots].astype(np.int64)
         pool = self._ids
-        if len(lost):
+        if len(lost):  # their slots went to others
             again = self._whole([data[starts[i] : ends[i]].tobytes().decode() for i in lost])
             lengths[lost] = [len(x) for x in again]
             at[lost] = len(pool) + np.cumsum(lengths[lost]) - lengths[lost]
@@ -300,12 +302,16 @@ class Table:
 
 def encode_segment(ids: np.ndarray) -> dict:
     """Table and blocks of a segment's ids."""
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    place_of = np.zeros(len(counts), np.int32)
+    place_of[symbols] = np.arange(len(symbols))
+    counts = counts[symbols]
     scale_bits = min(24, max(12, int(len(symbols)).bit_length() + 2))
     frequencies = scaled_frequencies(counts, scale_bits)
     blocks = []
     for i in range(0, len(ids), BLOCK_IDS):
-        states, words = encode_block(places[i : i + BLOCK_IDS], frequencies, scale_bits)
+        states, words = encode_block(place_of[ids[i : i + BLOCK_IDS]], frequencies, scale_bits)
         part = ids[i : i + BLOCK_IDS]
         blocks.append({"first": i, "n": len(part), "states": states, "words": words, "crc32": zlib.crc32(part.tobytes())})
     return {
