@@ -29,10 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeflow.llm.graph import components
+from routeflow.llm.graph import components, stored
 from routeflow.llm.shingles import shingle_sets
 from routeflow.llm.text import mix, slices, small_batches
-from routeflow.session import scratch_path
 
 COORDINATES = 64
 LEAF = 16  # points of a leaf, and branches of each box above
@@ -379,9 +378,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             )
 
     with_bit = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS)).alias("bit"))
-    path = scratch_path(texts.sparkSession, "sets")
-    with_bit.mapInArrow(run, "doc_id long, node long, shingles binary").write.parquet(path)
-    rows = texts.sparkSession.read.parquet(path)
+    rows = stored(with_bit.mapInArrow(run, "doc_id long, node long, shingles binary"), "sets")
     return rows.join(wanted, ["doc_id", "node"]).select("node", "shingles").dropDuplicates(["node"])
 
 
@@ -401,9 +398,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    path = scratch_path(spark, "summaries")
-    texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, fine binary, seen long").write.parquet(path)
-    summaries = spark.read.parquet(path)
+    summaries = stored(
+        texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, fine binary, seen long"), "summaries"
+    )
     documents = summaries.where("seen is null")
     frequent = (
         summaries.where("seen is not null").groupBy("node").agg(F.sum("seen").alias("seen"))
@@ -416,9 +413,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     nodes = documents.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("point").alias("point"), F.first("fine").alias("fine")
     )
-    path = scratch_path(spark, "nodes")
-    nodes.write.parquet(path)
-    nodes = spark.read.parquet(path)
+    nodes = stored(nodes, "nodes")
     group = Window.partitionBy("shingle")
     met = (
         texts.select("text").mapInArrow(_group_keys(length, percent, shared), "shingle long, node long, early boolean")
@@ -426,37 +421,32 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .where("low <> high")
         .withColumn("several", F.max((F.col("node") != F.col("low")) & (F.col("node") != F.col("high"))).over(group))
     )
-    path = scratch_path(spark, "groups")
-    met.write.parquet(path)
-    met = spark.read.parquet(path)
+    met = stored(met, "groups")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        path = scratch_path(spark, "pairs")
-        _close(pairs, nodes, percent).write.parquet(path)
-        pairs = spark.read.parquet(path)
+        pairs = stored(_close(pairs, nodes, percent), "pairs")
         named = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "node")
         sets = _sets_of(texts, nodes.join(named, "node").select("node", "doc_id"), length)
-        return _verified(pairs, sets, percent).checkpoint()
+        return _verified(pairs, sets, percent)
 
     # Most groups have two nodes, and so one pair. Trees are built for the others.
     couples = met.where("not several and early").select(F.col("low").alias("a"), F.col("high").alias("b"))
     met = met.where("several").drop("low", "high")
     near = _candidates(met.withColumn("component", F.col("node")), nodes, percent, every=False)
-    tested = near.unionAll(couples).distinct().checkpoint()
-    links = verified(tested)
+    tested = stored(near.unionAll(couples).distinct(), "tested")
+    connected = components(verified(tested))
     # One link spares a point all other pairs with the same component, so large
     # groups begin with a part of their pairs. The last search leaves out none.
     for groups, one_in in (met.where(F.col("members") > 4 * LEAF), 16), (met, 1):
-        connected = components(links)
         placed = (
             groups.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
             .withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
             .where("low <> high").drop("low", "high")
         )
-        more = _candidates(placed, nodes, percent, True, one_in).join(tested, ["a", "b"], "left_anti").checkpoint()
-        links = links.unionAll(verified(more))
-        tested = tested.unionAll(more)
-    connected = components(links).checkpoint()
+        more = stored(_candidates(placed, nodes, percent, True, one_in).join(tested, ["a", "b"], "left_anti"), "tested")
+        if not more.isEmpty():
+            connected = components(connected.unionAll(verified(more)))
+            tested = tested.unionAll(more)
 
     named = documents.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -21,6 +21,7 @@ from routeflow.llm import (
     toxicity,
     vector_duplicates,
 )
+from routeflow.llm.graph import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, node string"
 
@@ -69,6 +70,19 @@ def test_similar_documents_equal_all_pairs(docs, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_components_of_chains_hubs_and_repeats(spark):
+    chain = [(i, i + 1) for i in range(100, 130)]
+    hub = [(7, i) for i in range(200, 240)]
+    rows = [*chain, *chain[:3], *hub, (5, 240), (230, 5), (300, 300), (401, 400)]
+    found = components(spark.createDataFrame(rows, "a long, b long"))
+    expected = {i: 100 for i in range(100, 131)} | {i: 5 for i in (5, 7, 240, *range(200, 240))} | {400: 400, 401: 400}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+    # An earlier result stands for the links it came from.
+    joined = components(found.unionAll(spark.createDataFrame([(130, 401)], "a long, b long")))
+    assert {r.component for r in joined.collect() if r.node in (100, 130, 400, 401)} == {100}
+    assert components(found.where("node < 0")).count() == 0
+
+
 def test_tree_finds_every_pair_that_may_link():
     rng = np.random.default_rng(1)
     counts = rng.poisson(2, (300, jaccard_join.COORDINATES)).astype(np.int32)
