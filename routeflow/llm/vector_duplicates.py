@@ -4,7 +4,9 @@ A random rotation, made of three fast Hadamard transforms with random signs,
 turns a vector; the axis that it then lies closest to is its bucket. Vectors
 at a small angle mostly share it. Several tables with rotations of their own,
 and a second bucket in each for the next closest axis (multiprobe), leave few
-links unfound. Vectors that meet in a bucket are compared exactly.
+links unfound. Many vectors need smaller buckets, made of the axes of several
+rotations; a vector is then in the bucket of every choice among its two closest
+axes of each. Vectors that meet in any bucket are compared exactly.
 
 Equal vectors are one point from the start, with a count. A bucket of any size
 is cut into blocks whose pairs are tasks of their own. Links are counted where
@@ -14,6 +16,7 @@ group of near copies does not grow into all of its pairs.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -42,13 +45,12 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(n)
 
 
-def polytope_buckets(unit: np.ndarray, table: int, axes: int) -> tuple[np.ndarray, np.ndarray]:
-    """First bucket of each vector in a table, and the one for its next closest axis."""
-    width = 1 << max(1, (unit.shape[1] - 1).bit_length())
+def closest_axes(unit: np.ndarray, table: int, axes: int) -> np.ndarray:
+    """The two closest axes of each vector under each of a table's rotations: (vector, rotation, 2)."""
+    width = rotation_width(unit.shape[1])
     padded = np.zeros((len(unit), width))
     padded[:, : unit.shape[1]] = unit
-    first, second = np.zeros(len(unit), np.int64), np.zeros(len(unit), np.int64)
-    least = np.full(len(unit), np.inf)
+    closest = np.zeros((len(unit), axes, 2), np.int32)
     rows = np.arange(len(unit))
     for i in range(axes):
         signs = np.random.default_rng([table, i, width]).choice([-1.0, 1.0], (3, width))
@@ -56,18 +58,29 @@ def polytope_buckets(unit: np.ndarray, table: int, axes: int) -> tuple[np.ndarra
         for s in signs:
             x = hadamard(x * s)
         size = np.abs(x)
-        best = size.argmax(axis=1)
-        lead = size[rows, best]
-        size[rows, best] = -1
-        after = size.argmax(axis=1)
-        lead = lead - size[rows, after]
-        own, other = (2 * a + (x[rows, a] < 0) for a in (best, after))
-        # The probe changes the axis whose choice was closest.
-        closer = lead < least
-        second = np.where(closer, first * 2 * width + other, second * 2 * width + own)
-        first = first * 2 * width + own
-        least = np.minimum(least, lead)
-    return first, second
+        for n in range(2):
+            best = size.argmax(axis=1)
+            closest[:, i, n] = 2 * best + (x[rows, best] < 0)
+            size[rows, best] = -1
+    return closest
+
+
+def rotation_width(n: int) -> int:
+    """Length that vectors of ``n`` components are padded to."""
+    return 1 << max(1, (n - 1).bit_length())
+
+
+def bucket_of(chosen: np.ndarray, width: int) -> np.ndarray:
+    """Number of the bucket for one chosen axis of each rotation."""
+    bucket = np.zeros(len(chosen), np.int64)
+    for axis in chosen.T:
+        bucket = bucket * 2 * width + axis
+    return bucket
+
+
+def shared_axes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the closest axes of ``a`` are also among those of ``b``."""
+    return (a == b[..., :1]) | (a == b[..., 1:])
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -78,7 +91,7 @@ def unit_rows(column: pa.Array) -> np.ndarray:
 
 
 def _place(axes: int):
-    """Two rows per point and table, one for each of its buckets, with all buckets of the point."""
+    """A row per point, table and bucket, with the closest axes of the point in all tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,12 +99,12 @@ def _place(axes: int):
             for n in lengths.unique().to_pylist():
                 own = batch.filter(pa.compute.equal(lengths, n))
                 unit = unit_rows(own.column("embedding"))
-                all_buckets = [polytope_buckets(unit, t, axes) for t in range(TABLES)]
-                codes = np.stack([b for pair in all_buckets for b in pair], axis=1)
-                packed = pa.array([c.tobytes() for c in codes], pa.binary())
+                closest = np.stack([closest_axes(unit, t, axes) for t in range(TABLES)], axis=1)
+                packed = pa.array([c.tobytes() for c in closest], pa.binary())
                 vectors = pa.array([u.tobytes() for u in unit], pa.binary())
-                for t, pair in enumerate(all_buckets):
-                    for buckets in pair:
+                for t in range(TABLES):
+                    for choice in itertools.product(range(2), repeat=axes):
+                        buckets = bucket_of(closest[:, t, range(axes), choice], rotation_width(n))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([n * TABLES + t] * len(unit), pa.int64()), pa.array(buckets), own.column("point"), own.column("copies"), vectors, packed],
                             ["table", "bucket", "point", "copies", "vector", "codes"],
@@ -100,30 +113,23 @@ def _place(axes: int):
     return run
 
 
-def _met_here(a: np.ndarray, b: np.ndarray, table: int, bucket: int) -> np.ndarray:
-    """Of pairs of points that share this bucket, those that meet in none before it.
+def _met_here(codes: np.ndarray, i: np.ndarray, j: np.ndarray, table: int, bucket: int, width: int) -> np.ndarray:
+    """Places of the pairs (i, j) of points in this bucket for which it is the first that both are in."""
+    new = np.arange(len(i))
+    for t in range(table):
+        met = shared_axes(codes[i[new], t], codes[j[new], t]).any(axis=2).all(axis=1)
+        new = new[~met]
+    own = codes[i[new], table]
+    least = np.where(shared_axes(own, codes[j[new], table]), own, 2 * width).min(axis=2)
+    return new[bucket_of(least, width) == bucket]
 
-    Two points meet in a bucket that is the first of at least one of them.
-    """
-    here = np.ones(len(a), bool)
-    for t in range(table + 1):
-        first_a, next_a, first_b, next_b = a[:, 2 * t], a[:, 2 * t + 1], b[:, 2 * t], b[:, 2 * t + 1]
-        in_a = (first_a == first_b) | (first_a == next_b)  # they meet in the first bucket of a
-        in_b = (first_b == first_a) | (first_b == next_a)
-        if t < table:
-            here &= ~(in_a | in_b)
-        else:
-            far = np.iinfo(np.int64).max
-            here &= np.minimum(np.where(in_a, first_a, far), np.where(in_b, first_b, far)) == bucket
-    return here
-
-
-def _compare(cosine: float):
+
+def _compare(cosine: float, axes: int):
     """Links of each bucket's blocks: partial link counts, and a forest that spans the links."""
 
     def of_group(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float64).reshape(rows.num_rows, -1)
-        codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.int64).reshape(rows.num_rows, -1)
+        codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.int32).reshape(rows.num_rows, TABLES, axes, 2)
         points, copies = rows.column("point").to_numpy(), rows.column("copies").to_numpy()
         own = rows.column("own").to_numpy()
         table, bucket = rows.column("table")[0].as_py() % TABLES, rows.column("bucket")[0].as_py()
@@ -135,7 +141,7 @@ def _compare(cosine: float):
         if one_block:
             near = np.triu(near, 1)
         i, j = (side[k] for side, k in zip((left, right), np.nonzero(near)))
-        new = _met_here(codes[i], codes[j], table, bucket)
+        new = _met_here(codes, i, j, table, bucket, rotation_width(vectors.shape[1]))
         i, j = i[new], j[new]
         links = np.bincount(i, copies[j], len(own)) + np.bincount(j, copies[i], len(own))
         root = np.arange(len(own))
@@ -214,7 +220,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         .select("table", "bucket", "block_a", "block_b", "own", "point", "copies", "vector", "codes")
         .repartition("table", "bucket", "block_a", "block_b")
         .sortWithinPartitions("table", "bucket", "block_a", "block_b")
-        .mapInArrow(_compare(cosine), "point long, links long, root long")
+        .mapInArrow(_compare(cosine, axes), "point long, links long, root long")
         .groupBy("point", "root").agg(F.sum("links").alias("links"))
         .checkpoint()
     )

@@ -248,6 +248,22 @@ def test_secrets_and_novel_strings(spark, empty):
     assert code_secrets.find_secrets(empty).count() == 0
 
 
+def pairs_at(cosine, n, width=64):
+    """Random unit vectors, and for each another one at this cosine."""
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(2, n, width))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    return x, cosine * x + (1 - cosine**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+
+
+def linked_pairs(spark, x, y):
+    """Whether the vectors of each pair are found to be linked."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in vector_duplicates.similar_vectors(table).collect()}
+    return np.array([links[i] == 1 for i in range(len(x))])
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(20, 24))
@@ -261,3 +277,12 @@ def test_vector_links_equal_all_pairs(spark):
     links = sum(found[i][0] for i, _ in rows)
     assert 0.9 * near.sum() <= links <= near.sum()
     assert all(found[i][1] == i % 20 for i in range(200)) and all(found[i] == (0, i) for i, _ in odd)
+
+
+def test_vectors_meet_in_any_shared_bucket(spark, monkeypatch):
+    # With one table, pairs that share only their second closest axis are not found elsewhere.
+    monkeypatch.setattr(vector_duplicates, "TABLES", 1)
+    x, y = pairs_at(0.9001, 400)
+    closest = [vector_duplicates.closest_axes(v, 0, 1)[:, 0] for v in (x, y)]
+    second = (closest[0][:, 1] == closest[1][:, 1]) & (closest[0][:, 0] != closest[1][:, 0])
+    assert second.any() and linked_pairs(spark, x, y)[second].all()
