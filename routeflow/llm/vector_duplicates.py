@@ -6,7 +6,8 @@ at a small angle mostly share it. Several tables with rotations of their own,
 and a second bucket in each for the next closest axis (multiprobe), leave few
 links unfound. Many vectors need smaller buckets, made of the axes of several
 rotations; a vector is then in the bucket of every choice among its two closest
-axes of each. Vectors that meet in any bucket are compared exactly.
+axes of each, and there are as many more tables as keep the share of links
+found the same. Vectors that meet in any bucket are compared exactly.
 
 Equal vectors are one point from the start, with a count. A bucket of any size
 is cut into blocks whose pairs are tasks of their own. Links are counted where
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from routeflow.llm.graph import components
 from routeflow.session import scratch_path
 
-TABLES = 6
+TABLES = 6  # with one rotation each; more where buckets are made of several
 BLOCK = 1500  # points of a bucket that a task compares with as many others
 # Mean number of points that a bucket is meant to have; decides how many axes a bucket is made of.
 BUCKET_POINTS = 4000
@@ -90,7 +91,20 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _place(axes: int):
+def table_count(width: int, axes: int, cosine: float) -> int:
+    """Tables with which pairs at ``cosine`` meet as surely as in ``TABLES`` tables of one rotation each."""
+    if axes == 1:
+        return TABLES
+    x, y = np.random.default_rng(width).normal(size=(2, 4000, width))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = cosine * x + math.sqrt(max(0.0, 1 - cosine**2)) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    meet = shared_axes(closest_axes(x, 0, 1), closest_axes(y, 0, 1)).any(axis=2).mean()
+    meet = min(max(meet, 0.01), 0.999)
+    return math.ceil(TABLES * math.log(1 - meet) / math.log(1 - meet**axes))
+
+
+def _place(axes: int, tables: int):
     """A row per point, table and bucket, with the closest axes of the point in all tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +113,14 @@ def _place(axes: int):
             for n in lengths.unique().to_pylist():
                 own = batch.filter(pa.compute.equal(lengths, n))
                 unit = unit_rows(own.column("embedding"))
-                closest = np.stack([closest_axes(unit, t, axes) for t in range(TABLES)], axis=1)
+                closest = np.stack([closest_axes(unit, t, axes) for t in range(tables)], axis=1)
                 packed = pa.array([c.tobytes() for c in closest], pa.binary())
                 vectors = pa.array([u.tobytes() for u in unit], pa.binary())
-                for t in range(TABLES):
+                for t in range(tables):
                     for choice in itertools.product(range(2), repeat=axes):
                         buckets = bucket_of(closest[:, t, range(axes), choice], rotation_width(n))
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([n * TABLES + t] * len(unit), pa.int64()), pa.array(buckets), own.column("point"), own.column("copies"), vectors, packed],
+                            [pa.array([n * tables + t] * len(unit), pa.int64()), pa.array(buckets), own.column("point"), own.column("copies"), vectors, packed],
                             ["table", "bucket", "point", "copies", "vector", "codes"],
                         )
 
@@ -124,15 +138,15 @@ def _met_here(codes: np.ndarray, i: np.ndarray, j: np.ndarray, table: int, bucke
     return new[bucket_of(least, width) == bucket]
 
 
-def _compare(cosine: float, axes: int):
+def _compare(cosine: float, axes: int, tables: int):
     """Links of each bucket's blocks: partial link counts, and a forest that spans the links."""
 
     def of_group(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float64).reshape(rows.num_rows, -1)
-        codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.int32).reshape(rows.num_rows, TABLES, axes, 2)
+        codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.int32).reshape(rows.num_rows, tables, axes, 2)
         points, copies = rows.column("point").to_numpy(), rows.column("copies").to_numpy()
         own = rows.column("own").to_numpy()
-        table, bucket = rows.column("table")[0].as_py() % TABLES, rows.column("bucket")[0].as_py()
+        table, bucket = rows.column("table")[0].as_py() % tables, rows.column("bucket")[0].as_py()
         low = rows.column("block_a")[0].as_py()
         one_block = low == rows.column("block_b")[0].as_py()
         left = np.arange(len(own)) if one_block else np.flatnonzero(own == low)
@@ -203,9 +217,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     size = points.agg(F.count("point").alias("n"), F.max(F.size("embedding")).alias("width")).first()
     buckets = 4 << max(1, ((size["width"] or 2) - 1).bit_length() - 1)
     axes = max(1, round(math.log(max(1, size["n"]) / BUCKET_POINTS) / math.log(buckets)))
+    tables = table_count(max(2, size["width"] or 2), axes, cosine)
 
     placed = points.select("point", "copies", "embedding").mapInArrow(
-        _place(axes), "table long, bucket long, point long, copies long, vector binary, codes binary"
+        _place(axes, tables), "table long, bucket long, point long, copies long, vector binary, codes binary"
     )
     blocks = F.floor((F.col("members") - 1) / BLOCK).cast("int") + 1
     path = scratch_path(spark, "buckets")
@@ -220,7 +235,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         .select("table", "bucket", "block_a", "block_b", "own", "point", "copies", "vector", "codes")
         .repartition("table", "bucket", "block_a", "block_b")
         .sortWithinPartitions("table", "bucket", "block_a", "block_b")
-        .mapInArrow(_compare(cosine, axes), "point long, links long, root long")
+        .mapInArrow(_compare(cosine, axes, tables), "point long, links long, root long")
         .groupBy("point", "root").agg(F.sum("links").alias("links"))
         .checkpoint()
     )

@@ -286,3 +286,10 @@ def test_vectors_meet_in_any_shared_bucket(spark, monkeypatch):
     closest = [vector_duplicates.closest_axes(v, 0, 1)[:, 0] for v in (x, y)]
     second = (closest[0][:, 1] == closest[1][:, 1]) & (closest[0][:, 0] != closest[1][:, 0])
     assert second.any() and linked_pairs(spark, x, y)[second].all()
+
+
+@pytest.mark.parametrize("axes", [2, 3])
+def test_vector_links_are_found_with_small_buckets(spark, monkeypatch, axes):
+    x, y = pairs_at(0.9001, 200)
+    monkeypatch.setattr(vector_duplicates, "BUCKET_POINTS", 400 / 128**axes)
+    assert linked_pairs(spark, x, y).mean() >= 0.99
