@@ -3,9 +3,9 @@
 Three fixed forms give the *base* spans. Beyond them, any long string near a
 word like ``key`` or ``auth`` is a candidate. It is judged by its novelty: how
 many bytes it adds when it is compressed after the text around it, with a
-dictionary of identifiers primed from the whole corpus. Names, paths and
-repeated values cost little; random keys cost about a byte for each character
-and are reported.
+dictionary of identifiers primed from the whole corpus. Names and paths cost
+little; random keys cost about a byte for each character and are reported,
+with all their copies.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _SENSITIVE = re.compile(r"(?i:password|passwd|passphrase|pwd|secret|token|key|auth|bearer|credential|private)", re.ASCII)
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+_STRING = re.compile(rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,30}")
 # Texts without any of these have neither base spans nor candidates.
 _ANY = r"(?i)password|passwd|passphrase|pwd|secret|token|key|auth|bearer|credential|private|akia|[0-9a-f]{16}"
@@ -73,7 +74,7 @@ def identifier_dictionary(docs: DataFrame) -> bytes:
 
 
 class Novelty:
-    """Bytes that a string adds to the compressed text around it."""
+    """Judges strings by the bytes that they add to the compressed text around them."""
 
     def __init__(self, dictionary: bytes):
         import zstandard
@@ -85,23 +86,46 @@ class Novelty:
             primed["dict_data"] = data
         self._zstd = zstandard.ZstdCompressor(level=3, write_content_size=False, **primed)
 
-    def __call__(self, text: str, start: int, end: int) -> float:
-        around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode()
-        own = text[start:end].encode()
-        added = len(self._zstd.compress(around + b"\n" + own)) - len(self._zstd.compress(around + b"\n"))
-        return added / len(own)
+    def _added(self, around: bytes, own: str) -> int:
+        return len(self._zstd.compress(around + own.encode())) - len(self._zstd.compress(around))
+
+    def __call__(self, text: str, start: int, end: int) -> bool:
+        """Whether the string is novel. Copies of its value in the text around it do not make it known."""
+        own = text[start:end]
+        around = _around(text, start, end, value_of(own)).encode() + b"\n"
+        return self._added(around, own) >= LEAST_NOVELTY * len(own)
+
+
+def value_of(string: str) -> str:
+    """What a string like ``name=value`` assigns, if that is long enough to be a secret; else the whole string."""
+    value = string.rstrip("=").rpartition("=")[2]
+    return value if len(value) >= LEAST_LENGTH else string
+
+
+def _around(text: str, start: int, end: int, value: str) -> str:
+    """The text on either side of a string, without other copies of ``value``."""
+    left, right, n = max(0, start - AROUND), end + AROUND, len(value)
+    # A copy that lies across an outer border is taken in whole, and so removed.
+    first = text.find(value, max(0, left - n + 1), min(start, left + n - 1))
+    last = text.find(value, max(end, right - n + 1), right + n - 1)
+    left = left if first < 0 else min(left, first)
+    right = right if last < 0 else max(right, last + n)
+    return text[left:start].replace(value, "") + text[end:right].replace(value, "")
 
 
 def novel_spans(text: str, base: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Incompressible strings near a sensitive word that no base span touches."""
-    found, taken = [], iter([*base, (len(text) + 1, 0, len(text) + 1)])
+    """Incompressible strings near a sensitive word, and all their copies, that no base span touches."""
+    free, novel, taken = [], set(), iter([*base, (len(text) + 1, 0, len(text) + 1)])
     start, _, end = next(taken)
     for m in _STRING.finditer(text):
         while end <= m.start():
             start, _, end = next(taken)
-        if start >= m.end() and _SENSITIVE.search(text, max(0, m.start() - NEAR), m.start()) and novelty(text, *m.span()) >= LEAST_NOVELTY:
-            found.append((m.start(), 3, m.end()))
-    return found
+        if start >= m.end():
+            value = value_of(m.group())
+            free.append((*m.span(), value))
+            if value not in novel and _SENSITIVE.search(text, max(0, m.start() - NEAR), m.start()) and novelty(text, *m.span()):
+                novel.add(value)
+    return [(a, 3, b) for a, b, value in free if value in novel]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

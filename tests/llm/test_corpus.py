@@ -248,6 +248,16 @@ def test_secrets_and_novel_strings(spark, empty):
     assert code_secrets.find_secrets(empty).count() == 0
 
 
+def test_secrets_written_more_than_once():
+    # The keys are made up for this test.
+    key, other = "Zk8sQ1xV9pLm3RtY7uBnW2cD5eFg6HjK", "q7WmX2vB9nRt4LkP8sZy3CdF6gHj1TuE"
+    novelty = code_secrets.Novelty(b"")
+    for text in (f"auth key {key} and auth key {key}", f"the key {key}\n" + "word " * 79 + f"\nthe key {key}",
+                 f"auth settings\nmain={other}\nspare={other}", f"key {key}, " + "far away " * 20 + key):
+        found = code_secrets.novel_spans(text, [], novelty)
+        assert len(found) == 2 and all(text[a:b].endswith((key, other)) for a, _, b in found)
+
+
 def pairs_at(cosine, n, width=64):
     """Random unit vectors, and for each another one at this cosine."""
     rng = np.random.default_rng(7)
