@@ -10,6 +10,7 @@ with all their copies.
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -39,6 +40,10 @@ _ANY = r"(?i)password|passwd|passphrase|pwd|secret|token|key|auth|bearer|credent
 NEAR, AROUND = 40, 400
 # Bytes that a reported string adds, for each of its characters.
 LEAST_NOVELTY = 0.85
+# From this length on, letters of random strings are coded in fewer bits. Such a
+# string is also reported if it adds this share of what a random one of the same
+# length and letters adds.
+LONG, LIKE_RANDOM = 64, 0.97
 # Identifiers in the dictionary: the commonest ones of the corpus.
 DICTIONARY_WORDS = 2000
 
@@ -91,9 +96,16 @@ class Novelty:
 
     def __call__(self, text: str, start: int, end: int) -> bool:
         """Whether the string is novel. Copies of its value in the text around it do not make it known."""
-        own = text[start:end]
-        around = _around(text, start, end, value_of(own)).encode() + b"\n"
-        return self._added(around, own) >= LEAST_NOVELTY * len(own)
+        own = value_of(text[start:end])
+        around = _around(text, start, end, own).encode() + b"\n"
+        added = self._added(around, own)
+        if added >= LEAST_NOVELTY * len(own):
+            return True
+        if len(own) < LONG:
+            return False
+        # Several, as it is near chance whether a string of middling length is coded at all.
+        letters, rng = sorted(set(own)), random.Random(own)
+        return added >= LIKE_RANDOM * min(self._added(around, "".join(rng.choices(letters, k=len(own)))) for _ in range(8))
 
 
 def value_of(string: str) -> str:

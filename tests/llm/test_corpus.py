@@ -258,6 +258,20 @@ def test_secrets_written_more_than_once():
         assert len(found) == 2 and all(text[a:b].endswith((key, other)) for a, _, b in found)
 
 
+@pytest.mark.parametrize("length", [32, 128, 512, 2048])
+def test_long_secrets(length):
+    rng = random.Random(length)
+    novelty = code_secrets.Novelty(b"")
+    for letters in ("0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
+        keys = ["".join(rng.choices(letters, k=length)) for _ in range(50)]  # made up for this test
+        assert sum(len(code_secrets.novel_spans(f"auth key {key}", [], novelty)) for key in keys) >= 48
+
+
+def test_long_paths_are_no_secrets():
+    path = "/".join(random.Random(1).choices(["routes", "common", "links2", "network", "reader", "tables"], k=60))
+    assert code_secrets.novel_spans(f"auth key {path}", [], code_secrets.Novelty(b"")) == []
+
+
 def pairs_at(cosine, n, width=64):
     """Random unit vectors, and for each another one at this cosine."""
     rng = np.random.default_rng(7)
