@@ -2,12 +2,14 @@
 
 import datetime as dt
 
-from helpers import SAMPLE_LINES, bag, lines_frame
+import pytest
+from helpers import SAMPLE_LINES, bag, lines_frame, write_text
 from pyspark.sql import functions as F
 
 from routeflow.operators import quality, store
 from routeflow.operators import routes as route_ops
 from routeflow.operators.links import LINK_COLUMNS, routes_to_links
+from routeflow.plans import ingest
 
 SCHEMA = (
     "store_key string, written_at timestamp, n_link int, o bigint, d bigint, route bigint, `order` int, "
@@ -79,3 +81,23 @@ def test_append_adds_to_written_keys(spark, tmp_path):
     assert store.read_link_store(spark, path).count() == 2 * links.count()
     store.write_link_store(links, path)
     assert store.read_link_store(spark, path).count() == links.count()
+
+
+def test_merge_loads_the_log_again_after_an_interrupted_load(spark, tmp_path, monkeypatch):
+    write_text(str(tmp_path / "in/a.csv"), SAMPLE_LINES)
+    merge = lambda: ingest.merge_route_files_into_store(spark, log_frame(spark), str(tmp_path / "in"), str(tmp_path / "store"))
+
+    def write_half(links, path, key):
+        store.write_link_store(links.where("store_key = 'k2'"), path, key=key)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "write_link_store", write_half)
+        with pytest.raises(InterruptedError):
+            merge()
+    keys = {r.store_key for r in merge().select("store_key").distinct().collect()}
+    assert {"k1", "k2"} < keys and len(keys) == 3
+    # A complete store is taken as it is.
+    changed = log_frame(spark).where("store_key = 'k1'").withColumn("store_key", F.lit("k4"))
+    store_again = ingest.merge_route_files_into_store(spark, changed, str(tmp_path / "in"), str(tmp_path / "store"))
+    assert {r.store_key for r in store_again.select("store_key").distinct().collect()} == keys
