@@ -4,7 +4,8 @@ Writers hide words by look-alike characters (``1d10t``), by spacing
 (``i d i o t``) and by repetition (``idiooot``). Such tokens are treated as
 the output of a noisy channel: every way to read one makes a lattice of
 characters, and Viterbi decoding finds the likeliest reading under a
-character trigram model counted over the whole corpus. A logistic model then
+character trigram model counted over the whole corpus. In spaced-out text it
+also finds where one word ends and the next begins. A logistic model then
 scores the words of the restored text and the first letters of each word.
 """
 
@@ -63,8 +64,12 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(total / total.sum(axis=2, keepdims=True))
 
 
-def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised token, in lower case; empty if it has no letters."""
+def restore(token: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The likeliest plain reading of a disguised token, in lower case; empty if it has no letters.
+
+    A token of letters that were written with spaces between them (``spaced``)
+    may hold several words, which the reading has spaces between.
+    """
     lattice: list[tuple[str, int]] = []
     for c in token.lower():
         if not ("a" <= c <= "z" or c in LOOKALIKES):
@@ -85,15 +90,20 @@ def restore(token: str, model: np.ndarray) -> str:
                 if repeats > 1:
                     twice = once + cost + model[b, k, k] + (REPEATED if repeats > 2 else 0.0)
                     ways.append(((k, k), twice, read + x + x))
+                    if spaced:
+                        apart = once + cost + model[b, k, 0] + model[k, 0, k] + (REPEATED if repeats > 2 else 0.0)
+                        ways.append(((0, k), apart, read + x + " " + x))
+                if spaced:  # a word may end after each letter
+                    ways += [((k, 0), s + model[a, k, 0], r + " ") for (a, k), s, r in ways]
                 for state, s, r in ways:
                     if state not in following or s > following[state][0]:
                         following[state] = (s, r)
         best = following
-    return max((score + model[a, b, 0], read) for (a, b), (score, read) in best.items())[1]
+    return max((score + model[a, b, 0], read) for (a, b), (score, read) in best.items() if b or not lattice)[1]
 
 
-def _disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Text number and bytes of each token that may hide a word."""
+def _disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes, bool]]:
+    """Text number and bytes of each token that may hide a word, and whether it may hide several."""
     starts, ends, first = tx.word_spans(tx.SPACED_WORDS[data], offsets)
     if len(starts) == 0:
         return
@@ -106,8 +116,8 @@ def _disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, byt
     tokens = np.unique(np.searchsorted(starts, np.flatnonzero(odd), "right") - 1)
     docs = np.searchsorted(first, tokens, "right") - 1
     for t, doc in zip(tokens.tolist(), docs.tolist()):
-        yield doc, data[starts[t] : ends[t]].tobytes()
-    # Single characters, three or more in a row, are read as one token.
+        yield doc, data[starts[t] : ends[t]].tobytes(), False
+    # Single characters, three or more in a row, are read as one word and as several.
     single = (ends - starts == 1) & (letter[starts] | _disguise[data[starts]])
     edges = np.flatnonzero(np.diff(np.r_[False, single, False]))
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -116,7 +126,8 @@ def _disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, byt
             while a < b:  # such a run may go on into the next text
                 end = min(b, int(first[doc + 1]))
                 if end - a >= 3:
-                    yield doc, data[starts[a:end]].tobytes()
+                    for several in (False, True):
+                        yield doc, data[starts[a:end]].tobytes(), several
                 a, doc = end, doc + 1
 
 
@@ -141,12 +152,12 @@ def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def text_features(column: pa.Array, model: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Features of restored texts, for one range of rows after another: (first row, end row, features, row in range)."""
-    read = lru_cache(100_000)(lambda token: restore(token.decode(errors="replace"), model))
+    read = lru_cache(100_000)(lambda token, several: restore(token.decode(errors="replace"), model, several))
     data, offsets = tx.flat_bytes(column)
     for i, j in tx.row_blocks(offsets):
         part, own = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         features, docs = _word_features(part, own)
-        hidden = [(doc, word) for doc, token in _disguised(part, own) if (word := read(token))]
+        hidden = [(doc, word) for doc, token, several in _disguised(part, own) if (word := read(token, several))]
         if hidden:
             words = [w.encode() for _, w in hidden]
             more, at = _word_features(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))

@@ -213,6 +213,19 @@ def test_toxic_words_are_found_in_disguise(spark, empty):
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
 
+def test_spaced_words_are_told_apart(spark):
+    # The sentences and the insult are made up for this test.
+    rng = random.Random(8)
+    words = "you are a very kind person and i think that this house has one garden with some trees for all of us".split()
+    rows = [(i, " ".join(rng.choices(words, k=30)) + (" you are a grumpf " if i % 4 == 0 else " ") + " ".join(rng.choices(words, k=5))) for i in range(400)]
+    hidden = ["a grumpf", "you grumpf", "i think you are a grumpf", "grumpf", "a gr0mpf grumpf"]
+    rows += [(1000 + i, "this is " + " ".join(x.replace(" ", ""))) for i, x in enumerate(hidden)] + [(2000, "this is " + " ".join("akindperson"))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, labels).collect()}
+    assert all(scores[1000 + i] >= 0.5 for i in range(len(hidden))) and scores[2000] < 0.5
+
+
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(5)
     parts = {"en": ["the", "ing", "sh", "ou"], "fr": ["eau", "qué", "les", "oi"], "de": ["sch", "ung", "der", "ei"]}
