@@ -4,9 +4,12 @@ Strict patterns give the *base* spans, which always stay. Looser generators
 propose further spans, which may overlap: numbers run together with others,
 phone numbers without a plus sign, disguised addresses. Gradient-boosted trees
 judge each proposal by its format and by the words before it. They learn from
-the proposals themselves, where the strict patterns say which are personal
-data, and a threshold calibrated on proposals not learned from selects what is
-added.
+proposals that are known to be personal data, because a strict match of their
+kind says so, and from those known to be something else, such as card numbers
+with a wrong check digit. What only strict matches have (the plus sign, a plain
+@) is not among the features, so the trees can judge the proposals of which
+neither is known. For each kind, a threshold calibrated on known proposals
+not learned from selects what is added.
 
 Everything runs on Spark SQL and ML functions, without Python in the tasks.
 """
@@ -55,7 +58,7 @@ LOOSE = {
 }
 _LOOSE_HINTS = _HINTS | {"email": r"@|[(\[]at[)\]]", "phone": "[0-9][ .-][0-9]{3}"}
 
-_FEATURES = ["kind", "n_chars", "n_digits", "n_signs", "n_dots", "checksum", "plus", "near_number", "named"]
+_FEATURES = ["kind", "n_chars", "n_digits", "n_signs", "n_dots", "checksum", "near_number", "named"]
 
 
 def matches(pattern: str, hint: str) -> Column:
@@ -110,49 +113,71 @@ def _overlap(a: Column, b: Column) -> Column:
 
 
 def _proposals(found: DataFrame) -> DataFrame:
-    """One row per proposed span with its features, and whether it overlaps a base span."""
+    """One row per proposed span with its features and label: 1 for personal data, 0 for something else, null if unknown."""
     each = None
     for i, kind in enumerate(KINDS):
-        own = found.where(F.size(f"loose_{kind}") > 0).select("row", "base", F.lit(i).alias("kind"), F.explode(f"loose_{kind}").alias("x"))
+        x = F.col("x")
+        match = x["match"]
+        if kind == "email":  # written plainly, so that disguised addresses have the format of others
+            match = F.regexp_replace(match, r"\x20?(?:@|[(\[]at[)\]])\x20?", "@")
+            match = F.regexp_replace(match, r"\x20?(?:\.|[(\[]dot[)\]])\x20?", ".")
+            possible = F.rlike(match, F.lit(r"@.*\."))
+        elif kind == "phone":
+            possible = ~F.exists("numbers", lambda n: _overlap(n, x)) & ~F.rlike(x["before"], F.lit(r"[$€£¥#]\x20?$"))
+        else:
+            possible = _valid(kind, match)
+        known = F.when(F.exists("base", lambda b: _overlap(b, x) & (b["kind"] == i)), 1)
+        known = known.when(F.exists("base", lambda b: _overlap(b, x)) | ~possible, 0)
+        own = found.where(F.size(f"loose_{kind}") > 0).select("row", "base", "numbers", F.explode(f"loose_{kind}").alias("x"))
+        own = own.select("row", F.lit(i).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["before"].alias("before"), match.alias("match"), known.alias("label"))
         each = own if each is None else each.unionAll(own)
-    match, before = F.col("x.match"), F.col("x.before")
+    match, before = F.col("match"), F.col("before")
     digits = digits_of(match)
     flag = lambda c: c.cast("int")
     return each.select(
-        "row", "kind", F.col("x.start").alias("start"), F.col("x.end").alias("end"),
+        "row", "kind", "start", "end", "label",
         F.length(match).alias("n_chars"),
         F.length(digits).alias("n_digits"),
         F.length(F.regexp_replace(match, "[A-Za-z0-9]", "")).alias("n_signs"),
         F.length(F.regexp_replace(match, r"[^.]", "")).alias("n_dots"),
         flag(F.when(F.length(digits).between(13, 19), passes_luhn(digits)).otherwise(False)).alias("checksum"),
-        flag(F.rlike(before, F.lit(r"\+[0-9() .-]*$"))).alias("plus"),
-        flag(F.rlike(before, F.lit("[0-9][ .-]?$"))).alias("near_number"),
+        # Up to three digits may be a country code.
+        flag(F.rlike(before, F.lit("(?:[0-9]{4}|[0-9][ .-][0-9]{1,3})[ .-]?$"))).alias("near_number"),
         flag(F.rlike(F.lower(before), F.lit("mail|phone|tel|call|fax|card|visa|account|address|host|ip"))).alias("named"),
-        flag(F.exists("base", lambda b: _overlap(b, F.col("x")))).alias("label"),
     )
 
 
 def _selected(proposals: DataFrame) -> DataFrame | None:
     """Proposals that the boosted trees add; None where there is nothing to learn from."""
+    proposals = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(proposals)
     order = F.xxhash64("row", "start", "kind")
-    part = lambda label: proposals.where(F.col("label") == label).orderBy(order, "row", "start", "kind").limit(MAX_LEARNED)
-    sample = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(part(0).unionAll(part(1)))
-    sample = sample.withColumn("learned", F.pmod(order, F.lit(4)) != 0).select("label", "learned", "features").checkpoint()
-    if sample.where("learned").select("label").distinct().count() < 2:
+    learned = F.pmod(order, F.lit(4)) != 0
+    counts = {r["label"]: r["n"] for r in proposals.where(learned & F.col("label").isNotNull()).groupBy("label").agg(F.count("row").alias("n")).collect()}
+    if len(counts) < 2:
         return None
+
+    def part(label: int) -> DataFrame:
+        own = proposals.where(F.col("label") == label).orderBy(order, "row", "start", "kind").limit(MAX_LEARNED)
+        return own.select("kind", "label", learned.alias("learned"), "features")
+
+    sample = part(0).unionAll(part(1)).checkpoint()
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.where("learned"))
     score = F.round(vector_to_array("probability")[1], 2)
-    bins = model.transform(sample.where("not learned")).groupBy(score.alias("score")).agg(F.count("label").alias("n"), F.sum("label").alias("right"))
-    n = right = 0
-    threshold = None
-    for row in sorted(bins.collect(), reverse=True):  # at most 101 rows
-        n, right = n + row["n"], right + row["right"]
-        if right >= PRECISION * n:
-            threshold = row["score"]
-    if threshold is None:
-        return None
-    rest = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(proposals.where("label = 0"))
-    return model.transform(rest).withColumn("score", score).where(F.col("score") >= threshold).select("row", "kind", "start", "end", "score")
+    bins = (
+        model.transform(sample.where("not learned"))
+        .groupBy("kind", score.alias("score")).agg(F.count("label").alias("n"), F.sum("label").alias("right")).collect()
+    )  # at most 101 rows for each kind
+    enough = F.lit(False)
+    for kind in range(len(KINDS)):
+        n = right = 0
+        threshold = None
+        for row in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["score"]):
+            n, right = n + row["n"], right + row["right"]
+            if right >= PRECISION * n:
+                threshold = row["score"]
+        if threshold is not None:
+            enough = enough | ((F.col("kind") == kind) & (F.col("score") >= threshold))
+    return model.transform(proposals.where("label is null")).withColumn("score", score).where(enough).select("row", "kind", "start", "end", "score")
 
 
 def _apart(spans: Column) -> Column:
@@ -173,9 +198,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = found.withColumns({f"strict_{k}": matches(STRICT[k], _HINTS[k]) for k in KINDS} | {f"loose_{k}": matches(LOOSE[k], _LOOSE_HINTS[k]) for k in KINDS})
+    # Numbers that have the form of a card or an address, valid or not, are no phone numbers.
+    cards = F.filter("strict_card", lambda x: F.length(digits_of(x["match"])).between(13, 19))
+    numbers = F.transform(F.concat(cards, "strict_ip"), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
     path = scratch_path(spark, "personal_data")
     found.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*[_base(i, k) for i, k in enumerate(KINDS)]).alias("base"), *[f"loose_{k}" for k in KINDS]
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*[_base(i, k) for i, k in enumerate(KINDS)]).alias("base"),
+        numbers.alias("numbers"), *[f"loose_{k}" for k in KINDS],
     ).write.parquet(path)
     found = spark.read.parquet(path)
 

@@ -248,6 +248,22 @@ def test_personal_data_base_spans(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_in_loose_forms(spark):
+    # All addresses and numbers are made up for this test.
+    rng = random.Random(9)
+    number = lambda *sizes: " ".join("".join(rng.choices("0123456789", k=k)) for k in sizes)
+    name = lambda: "".join(rng.choices("abcdefgh", k=6))
+    cards = [number(4, 4, 4, 4) for _ in range(600)]
+    luhn = lambda c: sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(c.replace(" ", ""))) % 10 == 0
+    texts = [f"call +1 {number(3, 3, 4)} now" for _ in range(900)] + [f"mail {name()}@{name()}.org now" for _ in range(900)] + [f"card {c} now" for c in cards]
+    loose = [f"call {number(3, 3, 4)} now" for _ in range(20)] + [f"mail {name()} (at) {name()} (dot) org now" for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts + loose)), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(table).collect()}
+    for i, text in enumerate(loose, len(texts)):
+        assert found[i].base == [] and [tuple(s) for s in found[i].spans] == [(3 if i < len(texts) + 20 else 0, 5, len(text) - 4)]
+    assert all(len(found[1800 + i].spans) == luhn(c) for i, c in enumerate(cards))
+
+
 def test_secrets_and_novel_strings(spark, empty):
     # The credentials are made up for this test.
     rows = [
