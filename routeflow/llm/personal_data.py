@@ -8,7 +8,7 @@ proposals that are known to be personal data, because a strict match of their
 kind says so, and from those known to be something else, such as card numbers
 with a wrong check digit. What only strict matches have (the plus sign, a plain
 @) is not among the features, so the trees can judge the proposals of which
-neither is known. For each kind, a threshold calibrated on known proposals
+neither is known. For each kind, a threshold calibrated on all known proposals
 not learned from selects what is added.
 
 Everything runs on Spark SQL and ML functions, without Python in the tasks.
@@ -157,14 +157,15 @@ def _selected(proposals: DataFrame) -> DataFrame | None:
         return None
 
     def part(label: int) -> DataFrame:
-        own = proposals.where(F.col("label") == label).orderBy(order, "row", "start", "kind").limit(MAX_LEARNED)
-        return own.select("kind", "label", learned.alias("learned"), "features")
+        # Weighted so that both labels keep their true shares in a bounded sample.
+        weight = max(1.0, counts[label] / MAX_LEARNED)
+        own = proposals.where(learned & (F.col("label") == label)).orderBy(order, "row", "start", "kind").limit(MAX_LEARNED)
+        return own.select("label", F.lit(weight).alias("weight"), "features")
 
-    sample = part(0).unionAll(part(1)).checkpoint()
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.where("learned"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(part(0).unionAll(part(1)).checkpoint())
     score = F.round(vector_to_array("probability")[1], 2)
     bins = (
-        model.transform(sample.where("not learned"))
+        model.transform(proposals.where(~learned & F.col("label").isNotNull()))
         .groupBy("kind", score.alias("score")).agg(F.count("label").alias("n"), F.sum("label").alias("right")).collect()
     )  # at most 101 rows for each kind
     enough = F.lit(False)

@@ -248,7 +248,9 @@ def test_personal_data_base_spans(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
-def test_personal_data_in_loose_forms(spark):
+@pytest.mark.parametrize("learned", [10_000, 60])
+def test_personal_data_in_loose_forms(spark, monkeypatch, learned):
+    monkeypatch.setattr(personal_data, "MAX_LEARNED", learned)
     # All addresses and numbers are made up for this test.
     rng = random.Random(9)
     number = lambda *sizes: " ".join("".join(rng.choices("0123456789", k=k)) for k in sizes)
