@@ -5,13 +5,29 @@ Each function takes a session and the folder, and reads whole tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import code_secrets, contamination, jaccard_join, languages, mixing, personal_data, repeated_text, token_files, toxicity, vector_duplicates
-from routeflow.session import scratch_path
+from routeflow.llm import (
+    centroid_clusters,
+    code_secrets,
+    contamination,
+    jaccard_join,
+    languages,
+    mixing,
+    personal_data,
+    quality,
+    repeated_text,
+    token_files,
+    toxicity,
+    vector_codes,
+    vector_duplicates,
+)
+from routeflow.session import bounded_broadcast, scratch_path
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -126,3 +142,36 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeated_text.remove_repeated_text(table(spark, sf_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters, with each cluster's inertia and a digest of its centroid."""
+    found, centroids = centroid_clusters.cluster_vectors(table(spark, sf_dir, "embeddings"))
+    inertia = {row["cluster"]: row["inertia"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(c, inertia[c], sum(inertia.values()), _digest(centroids[c])) for c in sorted(inertia)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from labelled documents outside fold 0 of 5."""
+    labels = table(spark, sf_dir, "labels").where(fold("doc_id", 5) != 0)
+    scores = quality.score_quality(table(spark, sf_dir, "documents"), labels, ("n_chars",))
+    return scores.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings compressed to four bytes each, with the squared error of each and of its label."""
+    found, books = vector_codes.compress_vectors(table(spark, sf_dir, "embeddings"))
+    errors = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(bounded_broadcast(errors), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(_digest(books)).alias("codebooks_sha256")
+    )
