@@ -143,3 +143,14 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Broadcast ``small`` only within its proven bounds (see :func:`checked_broadcast`)."""
     return checked_broadcast(small, max_rows, max_bytes)[0]
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh folder under the checkpoint root and read from there.
+
+    That cuts their lineage: what follows, such as the next round of a loop,
+    starts from the files, and an executor lost later costs nothing before them.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

@@ -4,7 +4,7 @@ and on the odd tables (nulls, repeated rows, repeated keys)."""
 import pytest
 from helpers import bag, duckdb_result
 
-from routeflow.plans import route_jobs, store_jobs
+from routeflow.plans import route_jobs, store_jobs, study_jobs
 
 CASES = [
     (route_jobs.parse_routes, route_jobs.PARSE_ROUTES_SQL),
@@ -41,6 +41,12 @@ CASES = [
     (store_jobs.link_store_duplicates, store_jobs.LINK_STORE_DUPLICATES_SQL),
     (store_jobs.link_store_read_key, store_jobs.LINK_STORE_READ_KEY_SQL),
     (store_jobs.stored_link_flows, store_jobs.STORED_LINK_FLOWS_SQL),
+    (store_jobs.link_load_history, store_jobs.LINK_LOAD_HISTORY_SQL),
+    (study_jobs.area_trip_matrix, study_jobs.AREA_TRIP_MATRIX_SQL),
+    (study_jobs.shared_corridors, study_jobs.SHARED_CORRIDORS_SQL),
+    (study_jobs.route_overlap, study_jobs.ROUTE_OVERLAP_SQL),
+    (study_jobs.diverted_trips, study_jobs.DIVERTED_TRIPS_SQL),
+    (study_jobs.od_link_carbon, study_jobs.OD_LINK_CARBON_SQL),
 ]
 
 
