@@ -42,6 +42,13 @@ BLOCK = 20_000  # points of a group that one task takes from one side
 # rarity. There are at most 1 / share times the mean set size of them.
 FREQUENT = 0.001
 
+# Orders of shingles: by their value after these bits are flipped.
+MARKS = (0, 0x7333333333333333, 0x2AAAAAAAAAAAAAAA, 0x5A5A5A5A5A5A5A5A)
+
+# Sets of up to so many shingles are verified by 32 bits of each hash, of which
+# less than 0.004 agree by chance between two such sets; larger sets by all 64.
+NARROW = 4096
+
 # Bits of the filter that tells which documents' sets are wanted.
 _WANTED_BITS = 1 << 26
 
@@ -230,6 +237,23 @@ def _in_leaves(rows: pa.Table, group: np.ndarray, percent: int) -> tuple[np.ndar
     return *_bounded(counts, size, a, b, percent), rows
 
 
+def _here(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether a pair belongs to this group, of all that it shares.
+
+    Each order of :data:`MARKS` marks a node with the first of its shingles that
+    form groups and that it has among its first. Two nodes with an equal mark
+    both are in its group, and meet there alone. The few without meet everywhere.
+    """
+    here, found = np.ones(len(a), bool), np.zeros(len(a), bool)
+    shingle = rows.column("shingle").to_numpy()
+    for i, order in enumerate(MARKS):
+        mark = rows.column(f"mark_{i}").to_numpy()
+        equal = ~found & (mark[a] == mark[b])
+        here[equal] = (shingle[a] ^ order)[equal] == mark[a][equal]
+        found |= equal
+    return here
+
+
 def _search(percent: int, every: bool, one_in: int):
     """Candidate pairs of each group; rows of a group follow each other."""
 
@@ -254,6 +278,8 @@ def _search(percent: int, every: bool, one_in: int):
         a, b, rows = found
         node, size, early = (rows.column(c).to_numpy() for c in ("node", "size", "early"))
         own = early[a] | ((size[a] == size[b]) & early[b])  # the smaller set has the shingle among its first
+        if every:
+            own &= _here(rows, a, b)
         a, b = node[a[own]], node[b[own]]
         found = np.stack([np.minimum(a, b), np.maximum(a, b)])
         if one_in > 1:
@@ -300,14 +326,15 @@ def _candidates(met: DataFrame, nodes: DataFrame, percent: int, every: bool, one
     search = _search(percent, every, one_in)
     blocks = F.floor((F.col("members") - 1) / BLOCK).cast("int") + 1
     own = F.pmod(F.xxhash64("node", "shingle"), blocks).cast("int")
-    rows = met.join(nodes.select("node", "size", "point"), "node").withColumn("own", own)
+    marks = [c for c in nodes.columns if c.startswith("mark")]
+    rows = met.join(nodes.select("node", "size", "point", *marks), "node").withColumn("own", own)
     if every:  # each block meets each other block of its group
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     else:
         rows = rows.withColumn("other", F.col("own"))
     return (
         rows.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-        .select("shingle", "block_a", "block_b", "node", "early", "size", "point", "component")
+        .select("shingle", "block_a", "block_b", "node", "early", "size", "point", "component", *marks)
         .repartition("shingle", "block_a", "block_b")
         .sortWithinPartitions("shingle", "block_a", "block_b")
         .mapInArrow(search, "a long, b long")
@@ -332,6 +359,22 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def pack_set(shingles: np.ndarray) -> bytes:
+    """A sorted set as bytes: the width of its hashes, and as many bits of each."""
+    narrow = len(shingles) <= NARROW
+    return b"\4" + (shingles >> np.uint64(32)).astype(np.uint32).tobytes() if narrow else b"\x08" + shingles.tobytes()
+
+
+def shared_shingles(x: bytes, y: bytes) -> tuple[int, int]:
+    """How many shingles two packed sets share, and how many either has."""
+    a, b = (np.frombuffer(z, np.dtype(f"u{z[0]}"), offset=1) for z in (x, y))
+    if x[0] != y[0]:
+        a, b = (z if z.itemsize == 4 else (z >> np.uint64(32)).astype(np.uint32) for z in (a, b))
+    place = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    shared = int((b[place] == a).sum())
+    return shared, len(a) + len(b) - shared
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
 
@@ -339,10 +382,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-                place = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                shared = int((y[place] == x).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                shared, either = shared_shingles(x, y)
+                keep.append(100 * shared >= percent * either)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return (
@@ -354,7 +395,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Sets (32 bits of each shingle, sorted) of the nodes in ``wanted`` (node, doc_id).
+    """Packed sets of the nodes in ``wanted`` (node, doc_id).
 
     Documents are picked by a bit filter of fixed size while they are read,
     so their texts are not shuffled; the join drops what passed by chance.
@@ -373,7 +414,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             own = batch.filter(pa.array((shared.value[bit >> 3] >> (bit & 7)) & 1 == 1))
             sets = list(shingle_sets(own.column(1), length))
             yield pa.RecordBatch.from_arrays(
-                [own.column(0), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary())],
+                [own.column(0), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([pack_set(x) for x in sets], pa.binary())],
                 ["doc_id", "node", "shingles"],
             )
 
@@ -391,8 +432,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     included; one row for each row of ``docs``. A text of fewer than
     ``length`` words has one shingle, the whole. A null or empty text has
     none and links with nothing. Rows that repeat a doc_id are compared like
-    others. Sets are compared by 64-bit hashes of their shingles, and
-    verified by 32 bits of each.
+    others. Sets are compared by hashes of their shingles (see
+    :data:`NARROW`).
     """
     spark = docs.sparkSession
     small_batches(spark)
@@ -435,6 +476,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     near = _candidates(met.withColumn("component", F.col("node")), nodes, percent, every=False)
     tested = stored(near.unionAll(couples).distinct(), "tested")
     connected = components(verified(tested))
+    first = [F.min(F.col("shingle").bitwiseXOR(F.lit(order))).alias(f"mark_{i}") for i, order in enumerate(MARKS)]
+    # A node without a mark gets its own name, which no other has.
+    marked = nodes.join(met.where("early").groupBy("node").agg(*first), "node", "left").withColumns(
+        {f"mark_{i}": F.coalesce(f"mark_{i}", "node") for i in range(len(MARKS))}
+    )
     # One link spares a point all other pairs with the same component, so large
     # groups begin with a part of their pairs. The last search leaves out none.
     for groups, one_in in (met.where(F.col("members") > 4 * LEAF), 16), (met, 1):
@@ -443,7 +489,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             .withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
             .where("low <> high").drop("low", "high")
         )
-        more = stored(_candidates(placed, nodes, percent, True, one_in).join(tested, ["a", "b"], "left_anti"), "tested")
+        more = stored(_candidates(placed, marked, percent, True, one_in).join(tested, ["a", "b"], "left_anti"), "tested")
         if not more.isEmpty():
             connected = components(connected.unionAll(verified(more)))
             tested = tested.unionAll(more)

@@ -96,6 +96,26 @@ def test_tree_finds_every_pair_that_may_link():
     assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
+@pytest.mark.parametrize("block", [7, 20_000])
+def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "NARROW", 60)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(90)]
+    sets, rows = [], []
+    for i in range(150):  # made-up copies with some words changed, near and beyond the limit
+        own = [w if rng.random() > 0.01 * (i % 4) else f"x{rng.randint(0, 5)}" for w in words[: rng.choice([62, 66, 90])]]
+        rows.append((i, " ".join(own)))
+        sets.append({tuple(own[j : j + 5]) for j in range(len(own) - 4)})
+    smallest = list(range(len(sets)))
+    for _ in range(12):
+        for a, b in itertools.permutations(range(len(sets)), 2):
+            if smallest[a] < smallest[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                smallest[b] = smallest[a]
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(smallest)) and len(set(smallest)) > 3
+
+
 @pytest.mark.parametrize("group", [1, 25_000])
 def test_repeated_text_equals_all_strings(docs, empty, monkeypatch, group):
     monkeypatch.setattr(repeated_text, "GROUP_SEGMENTS", group)
