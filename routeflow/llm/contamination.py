@@ -10,7 +10,7 @@ confirmed word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,6 +95,17 @@ def _candidates(hashes: np.ndarray, passages: Passages) -> Iterator[tuple[int, n
         yield n, np.flatnonzero(_among(tx.hash_runs(hashes, n), known))
 
 
+def _apart(spans: Iterable[tuple[int, int]]) -> list[dict]:
+    """Spans in order, those that touch put together."""
+    merged: list[dict] = []
+    for a, b in sorted(spans):
+        if merged and a <= merged[-1]["end"]:
+            merged[-1]["end"] = max(b, merged[-1]["end"])
+        else:
+            merged.append({"start": a, "end": b})
+    return merged
+
+
 def _hits(batch: pa.RecordBatch, passages: Passages) -> Iterator[dict]:
     ids = batch.column(0).to_pylist()
     all_data, all_offsets = tx.flat_bytes(batch.column(1))
@@ -113,14 +124,8 @@ def _hits(batch: pa.RecordBatch, passages: Passages) -> Iterator[dict]:
                     found |= items
         for doc, n in enumerate(np.diff(first).tolist()):
             spans, found = covered.get(doc, ((), ()))
-            merged: list[dict] = []
-            for a, b in sorted(spans):
-                if merged and a <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(b, merged[-1]["end"])
-                else:
-                    merged.append({"start": a, "end": b})
             items = sorted(x for x in found if x is not None)
-            yield {"doc_id": ids[i + doc], "n_words": n, "spans": merged, "items": items}
+            yield {"doc_id": ids[i + doc], "n_words": n, "spans": _apart(spans), "items": items}
 
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
@@ -139,41 +144,34 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     from 0, end exclusive, apart from each other) and the ``items`` found, as
     text. Null and empty texts have no words; items without words hit
     nothing; items without an id hit words but are not listed. An empty
-    benchmark hits nothing. Repeated document rows each get a row, as long as
-    the benchmark fits into one block of :data:`BLOCK_BYTES`; beyond that,
-    rows are put together by ``doc_id``.
+    benchmark hits nothing. Repeated document rows each get a row.
+
+    Documents are read once. Where the benchmark takes several blocks, each row
+    passes them one after another and gathers its hits on the way.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = _blocks(benchmark)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def against(block: DataFrame) -> DataFrame:
+    def against(rows: DataFrame, block: DataFrame, last: bool) -> DataFrame:
         passages = docs.sparkSession.sparkContext.broadcast(index_passages(block.toArrow()))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tx.slices(batches):
-                yield pa.RecordBatch.from_pylist(list(_hits(batch, passages.value)), schema=_ARROW_HITS)
-
-        return texts.mapInArrow(find, _HITS)
-
-    found = against(blocks[0])
-    if len(blocks) == 1:
-        return found
-    for block in blocks[1:]:
-        found = found.unionAll(against(block))
-    together = found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    # Spans of different blocks may overlap: each loses what lies before the end of those so far.
-    apart = F.expr(
-        "aggregate(spans, cast(array() as array<struct<start: long, end: long>>), (a, x) -> if("
-        " size(a) > 0 and x.start <= element_at(a, -1).end,"
-        " concat(slice(a, 1, size(a) - 1), array(struct(element_at(a, -1).start as start,"
-        "   greatest(element_at(a, -1).end, x.end) as end))),"
-        " concat(a, array(x))))"
-    )
-    return together.withColumn("spans", apart)
+                hits = list(_hits(batch, passages.value))
+                if batch.num_columns > 2:  # with hits in earlier blocks
+                    for hit, spans, items in zip(hits, batch.column("spans").to_pylist(), batch.column("items").to_pylist()):
+                        hit["spans"] = _apart((x["start"], x["end"]) for x in spans + hit["spans"])
+                        hit["items"] = sorted({*items, *hit["items"]})
+                found = pa.RecordBatch.from_pylist(hits, schema=_ARROW_HITS)
+                yield found if last else pa.RecordBatch.from_arrays(
+                    [found.column(0), batch.column("text"), *found.columns[1:]], ["doc_id", "text", *found.schema.names[1:]]
+                )
+
+        return rows.mapInArrow(find, _HITS if last else _HITS.replace("doc_id long", "doc_id long, text string"))
+
+    for i, block in enumerate(blocks):
+        rows = against(rows, block, i == len(blocks) - 1)
+    return rows
 
 
 def n_hit_words(spans: str = "spans") -> F.Column:

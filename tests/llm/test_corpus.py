@@ -153,7 +153,9 @@ def test_common_prefixes_of_many_texts():
         assert [min(100, len(os.path.commonprefix([flat[a:], flat[b:]]))) for a, b in zip(order[:-1], order[1:])] == prefix[1:].tolist()
 
 
-def test_contamination_equals_all_windows(spark, docs, empty):
+@pytest.mark.parametrize("block_bytes", [40, 2 << 20])
+def test_contamination_equals_all_windows(spark, docs, empty, monkeypatch, block_bytes):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     own = texts()
     items = [(1, own[40][30:200]), (2, own[7]), (3, "x"), (4, None), (5, ""), (10, own[40][30:200]), (6, "none of this occurs at all")]
@@ -173,6 +175,7 @@ def test_contamination_equals_all_windows(spark, docs, empty):
         assert {k for s in found[i].spans for k in range(s.start, s.end)} == hit
     clean = contamination.drop_contaminated(docs, benchmark)
     assert {r.doc_id for r in clean.collect()} == {i for i, r in found.items() if not r.spans} and clean.columns == docs.columns
+    assert contamination.benchmark_hits(docs.unionAll(docs), benchmark).count() == 2 * len(own)
     assert contamination.benchmark_hits(empty, benchmark).count() == 0
     assert all(not r.spans for r in contamination.benchmark_hits(docs, benchmark.limit(0)).collect())
 
