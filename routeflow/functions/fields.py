@@ -19,12 +19,12 @@ INTEGER_FIELDS = ("o", "d", "uc", "route")
 DECIMAL_FIELDS = ("abs_demand", "pct_demand")
 
 # A whole number with optional sign and surrounding white space.
-INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?\d+\s*\z"
 # A decimal number: digits with an optional point and exponent, or inf,
 # infinity, nan; any case, optional sign and surrounding white space. The cast
 # to double also accepts Java literals such as 1d, 1f and 0x1p3, which are
 # not numbers in a route file, so every cast to double is guarded by this.
-DECIMAL_PATTERN = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\s*$"
+DECIMAL_PATTERN = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\s*\z"
 
 # Type ranks, narrowest first; a column takes the widest rank of its cells.
 TYPE_NAMES = ("bigint", "double", "string")
@@ -88,7 +88,7 @@ def read_decimal(token: Column) -> Column:
     """
     return F.when(
         token.rlike(DECIMAL_PATTERN),
-        F.coalesce(token.try_cast("double"), F.lit(float("nan"))),
+        F.coalesce(token.try_cast("double"), F.when(F.lower(token).contains("nan"), F.lit(float("nan")))),
     )
 
 
