@@ -280,7 +280,13 @@ def _search(percent: int, every: bool, one_in: int):
         own = early[a] | ((size[a] == size[b]) & early[b])  # the smaller set has the shingle among its first
         if every:
             own &= _here(rows, a, b)
-        a, b = node[a[own]], node[b[own]]
+        a, b = a[own], b[own]
+        if every and len(a):
+            fine = [np.frombuffer(x, np.uint8) for x in rows.column("fine").to_pylist()]
+            bound = np.array([fine_bound(fine[x], fine[y]) for x, y in zip(a.tolist(), b.tolist())])
+            own = (100 + percent) * bound >= percent * (size[a] + size[b])
+            a, b = a[own], b[own]
+        a, b = node[a], node[b]
         found = np.stack([np.minimum(a, b), np.maximum(a, b)])
         if one_in > 1:
             with np.errstate(over="ignore"):
@@ -326,15 +332,15 @@ def _candidates(met: DataFrame, nodes: DataFrame, percent: int, every: bool, one
     search = _search(percent, every, one_in)
     blocks = F.floor((F.col("members") - 1) / BLOCK).cast("int") + 1
     own = F.pmod(F.xxhash64("node", "shingle"), blocks).cast("int")
-    marks = [c for c in nodes.columns if c.startswith("mark")]
-    rows = met.join(nodes.select("node", "size", "point", *marks), "node").withColumn("own", own)
+    more = [*(f"mark_{i}" for i in range(len(MARKS))), "fine"] if every else []
+    rows = met.join(nodes.select("node", "size", "point", *more), "node").withColumn("own", own)
     if every:  # each block meets each other block of its group
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     else:
         rows = rows.withColumn("other", F.col("own"))
     return (
         rows.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-        .select("shingle", "block_a", "block_b", "node", "early", "size", "point", "component", *marks)
+        .select("shingle", "block_a", "block_b", "node", "early", "size", "point", "component", *more)
         .repartition("shingle", "block_a", "block_b")
         .sortWithinPartitions("shingle", "block_a", "block_b")
         .mapInArrow(search, "a long, b long")
