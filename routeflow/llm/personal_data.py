@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeflow.session import scratch_path
+from routeflow.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -61,20 +61,20 @@ _LOOSE_HINTS = _HINTS | {"email": r"@|[(\[]at[)\]]", "phone": "[0-9][ .-][0-9]{3
 _FEATURES = ["kind", "n_chars", "n_digits", "n_signs", "n_dots", "checksum", "near_number", "named"]
 
 
-def matches(pattern: str, hint: str) -> Column:
-    """Matches of a pattern in ``text``: structs of start, end (code points), match and the text before."""
+def _cut(number: int, pattern: str, hint: str) -> Column:
+    """``text`` cut before and after each match of a pattern: every second piece is a match.
+
+    Each piece has its length in code points and its text, of which the last 30
+    suffice between matches. Null where nothing matches.
+    """
     marked = F.regexp_replace(F.translate("text", _MARK, _NO_MARK), F.lit(pattern), F.lit(f"{_MARK}$0{_MARK}"))
-    parts = F.when(F.rlike("text", F.lit(hint)), F.split(marked, _MARK))
-    empty = F.lit(None).cast("array<struct<start: int, end: int, match: string, before: string>>")
-    state = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.lit("").alias("before"), F.coalesce(empty, F.array()).alias("found"))
+    pieces = F.when(F.rlike("text", F.lit(hint)), F.split(marked, _MARK))
 
-    def step(s: Column, x: Column) -> Column:
-        end = s["at"] + F.length(x)
-        own = F.struct(s["at"].alias("start"), end.alias("end"), x.alias("match"), s["before"].alias("before"))
-        found = F.when(s["i"] % 2 == 1, F.concat(s["found"], F.array(own))).otherwise(s["found"])
-        return F.struct(end.alias("at"), (s["i"] + 1).alias("i"), F.right(x, F.lit(30)).alias("before"), found.alias("found"))
+    def piece(x: Column, i: Column) -> Column:
+        text = F.when(i % 2 == 1, x).otherwise(F.right(x, F.lit(30)))
+        return F.struct(F.lit(number).alias("pattern"), i.alias("i"), F.length(x).alias("n"), text.alias("match"))
 
-    return F.coalesce(F.aggregate(parts, state, step, lambda s: s["found"]), F.array())
+    return F.when(F.size(pieces) > 1, F.transform(pieces, piece))
 
 
 def digits_of(match: Column) -> Column:
@@ -102,40 +102,48 @@ def _valid(kind: str, match: Column) -> Column:
     return n.between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def _base(number: int, kind: str) -> Column:
-    """Valid spans among the strict matches of a kind."""
-    valid = F.filter(f"strict_{kind}", lambda x: _valid(kind, x["match"]))
-    return F.transform(valid, lambda x: F.struct(F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-
-
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
-def _proposals(found: DataFrame) -> DataFrame:
-    """One row per proposed span with its features and label: 1 for personal data, 0 for something else, null if unknown."""
-    each = None
-    for i, kind in enumerate(KINDS):
-        x = F.col("x")
-        match = x["match"]
-        if kind == "email":  # written plainly, so that disguised addresses have the format of others
-            match = F.regexp_replace(match, r"\x20?(?:@|[(\[]at[)\]])\x20?", "@")
-            match = F.regexp_replace(match, r"\x20?(?:\.|[(\[]dot[)\]])\x20?", ".")
-            possible = F.rlike(match, F.lit(r"@.*\."))
-        elif kind == "phone":
-            possible = ~F.exists("numbers", lambda n: _overlap(n, x)) & ~F.rlike(x["before"], F.lit(r"[$€£¥#]\x20?$"))
-        else:
-            possible = _valid(kind, match)
-        known = F.when(F.exists("base", lambda b: _overlap(b, x) & (b["kind"] == i)), 1)
-        known = known.when(F.exists("base", lambda b: _overlap(b, x)) | ~possible, 0)
-        own = found.where(F.size(f"loose_{kind}") > 0).select("row", "base", "numbers", F.explode(f"loose_{kind}").alias("x"))
-        own = own.select("row", F.lit(i).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["before"].alias("before"), match.alias("match"), known.alias("label"))
-        each = own if each is None else each.unionAll(own)
+def _spans(found: DataFrame) -> DataFrame:
+    """All valid strict matches (``base``), and all proposed spans with features and label.
+
+    The label is 1 for personal data, 0 for something else, null if unknown.
+    Matches are rows, in order of their place in the text, so that the work for a
+    text grows in proportion to them.
+    """
+    match, kind, start, end = (F.col(c) for c in ("match", "kind", "start", "end"))
+    order = Window.partitionBy("row", "pattern").orderBy("i")
+    each = (
+        found.where(F.size("pieces") > 0).select("row", F.inline("pieces")).repartition("row")
+        .withColumns({"end": F.sum("n").over(order).cast("int"), "before": F.lag("match").over(order)})
+        .where("i % 2 = 1")
+        .select("row", (F.col("pattern") % len(KINDS)).alias("kind"), (F.col("pattern") < len(KINDS)).alias("strict"), (end - F.col("n")).alias("start"), "end", "match", "before")
+    )
+    # Addresses are written plainly, so that disguised ones have the format of others.
+    plain = F.regexp_replace(match, r"\x20?(?:@|[(\[]at[)\]])\x20?", "@")
+    plain = F.regexp_replace(plain, r"\x20?(?:\.|[(\[]dot[)\]])\x20?", ".")
+    email, ip, card, phone = (kind == i for i in range(len(KINDS)))
+    each = each.withColumn("match", F.when(email, plain).otherwise(match))
+    valid = F.when(email, F.rlike(match, F.lit(r"@.*\."))).when(ip, _valid("ip", match)).when(card, _valid("card", match))
+    valid = valid.otherwise(F.when(F.col("strict"), _valid("phone", match)).otherwise(~F.rlike("before", F.lit(r"[$€£¥#]\x20?$"))))
+    # Numbers that have the form of a card or an address, valid or not, are no phone numbers.
+    number = F.col("strict") & (ip | (card & F.length(digits_of(match)).between(13, 19)))
+    each = each.withColumns({"valid": valid, "number": number}).withColumn("base", F.col("strict") & F.col("valid"))
+    each = each.where("base or number or not strict")
+
+    # A span overlaps others if one that starts before it ends after its start, or the next one starts before its end.
+    left, right = Window.partitionBy("row").orderBy("start"), Window.partitionBy("row").orderBy(F.desc("start"))
+
+    def overlaps(own: Column) -> Column:
+        last, following = F.max(F.when(own, end)).over(left), F.min(F.when(own, start)).over(right)
+        return F.coalesce(last > start, F.lit(False)) | F.coalesce(following < end, F.lit(False))
+
+    over = {f"over_{i}": overlaps(F.col("base") & (kind == i)) for i in range(len(KINDS))}
+    each = each.withColumns(over | {"over_number": overlaps(F.col("number"))}).where("base or not strict")
+    known = F.when(F.get(F.array(*over), kind), 1).when(F.greatest(*over) | ~F.col("valid") | (phone & F.col("over_number")), 0)
     match, before = F.col("match"), F.col("before")
     digits = digits_of(match)
     flag = lambda c: c.cast("int")
     return each.select(
-        "row", "kind", "start", "end", "label",
+        "row", "base", "kind", "start", "end", known.alias("label"),
         F.length(match).alias("n_chars"),
         F.length(digits).alias("n_digits"),
         F.length(F.regexp_replace(match, "[A-Za-z0-9]", "")).alias("n_signs"),
@@ -181,10 +189,21 @@ def _selected(proposals: DataFrame) -> DataFrame | None:
     return model.transform(proposals.where("label is null")).withColumn("score", score).where(enough).select("row", "kind", "start", "end", "score")
 
 
-def _apart(spans: Column) -> Column:
-    """Of overlapping spans, the ones with the best scores."""
+def _apart(added: DataFrame) -> DataFrame:
+    """Of overlapping spans of a text, the ones with the best scores."""
+    order = Window.partitionBy("row").orderBy("start")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # Spans that overlap, directly or through others, form a cluster; most have one span.
+    clusters = added.withColumn("first", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int")).withColumn("cluster", F.sum("first").over(order))
+    best = F.sort_array(F.collect_list(F.struct("score", "kind", "start", "end")), asc=False)
+    return clusters.groupBy("row", "cluster").agg(_best_apart(best).alias("spans")).select("row", F.inline("spans"))
+
+
+def _best_apart(spans: Column) -> Column:
+    """The spans that overlap none before them."""
     none = F.slice(spans, 1, 0)
-    return F.aggregate(spans, none, lambda kept, x: F.when(F.exists(kept, lambda k: _overlap(k, x)), kept).otherwise(F.concat(kept, F.array(x))))
+    overlaps = lambda kept, x: F.exists(kept, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    return F.aggregate(spans, none, lambda kept, x: F.when(overlaps(kept, x), kept).otherwise(F.concat(kept, F.array(x))))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -194,27 +213,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     (those and the added ones), each an array of kind (place in
     :data:`KINDS`), start and end in code points, in that order; one row for
     each row of ``docs``. A null or empty text has none. Where the strict
-    patterns find nothing to learn from, nothing is added.
+    patterns find nothing to learn from, nothing is added. Rows that repeat a
+    doc_id, or have none, are treated like others, and further columns are left
+    out. A text may hold any number of matches: the time grows with them in
+    proportion.
     """
-    spark = docs.sparkSession
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = found.withColumns({f"strict_{k}": matches(STRICT[k], _HINTS[k]) for k in KINDS} | {f"loose_{k}": matches(LOOSE[k], _LOOSE_HINTS[k]) for k in KINDS})
-    # Numbers that have the form of a card or an address, valid or not, are no phone numbers.
-    cards = F.filter("strict_card", lambda x: F.length(digits_of(x["match"])).between(13, 19))
-    numbers = F.transform(F.concat(cards, "strict_ip"), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
-    path = scratch_path(spark, "personal_data")
-    found.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*[_base(i, k) for i, k in enumerate(KINDS)]).alias("base"),
-        numbers.alias("numbers"), *[f"loose_{k}" for k in KINDS],
-    ).write.parquet(path)
-    found = spark.read.parquet(path)
-
-    added = _selected(_proposals(found))
-    if added is None:
-        return found.select("doc_id", "base", F.col("base").alias("spans"))
-    best = F.sort_array(F.collect_list(F.struct("score", "kind", "start", "end")), asc=False)
-    per_row = added.groupBy(F.col("row").alias("_row")).agg(_apart(best).alias("added"))
-    plain = F.transform("added", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    patterns = [(STRICT[k], _HINTS[k]) for k in KINDS] + [(LOOSE[k], _LOOSE_HINTS[k]) for k in KINDS]
+    none = F.from_json(F.lit("[]"), "array<struct<pattern: int, i: int, n: int, match: string>>")
+    found = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.concat(*[F.coalesce(_cut(i, *pattern), none) for i, pattern in enumerate(patterns)]).alias("pieces"),
+    )
+    found = stored(found, "texts")
+    spans = stored(_spans(found), "spans")
+
+    base, added = spans.where("base").select("row", "base", "kind", "start", "end"), _selected(spans.where("not base"))
+    if added is not None:
+        base = base.unionAll(_apart(added).select("row", F.lit(False), "kind", "start", "end"))
+    span = F.struct("kind", "start", "end")
+    per_row = base.groupBy(F.col("row").alias("_row")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("base"), span))).alias("base"), F.sort_array(F.collect_list(span)).alias("spans")
+    )
+    none = F.from_json(F.lit("[]"), "array<struct<kind: int, start: int, end: int>>")
     return found.join(per_row, F.col("row") == F.col("_row"), "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.coalesce(plain, F.slice("base", 1, 0)))).alias("spans")
+        "doc_id", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans")
     )

@@ -271,6 +271,44 @@ def test_personal_data_base_spans(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def plain_personal_data(text):
+    """Base spans by the plain patterns, one match after another."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    return [(i, m.start(), m.end()) for i, (p, ok) in enumerate(rules) for m in re.finditer(p, text or "") if ok(m[0])]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    # Random strings of the characters that the patterns are made of, and made-up numbers.
+    rng = random.Random(4)
+    parts = ["a", "b-", ".", "@", "@b.c", " ", "-", "+", "(", ")", "1", "22", "255", "256", "0", "1.2.3.4", "4111 1111 1111 1111", "+1 555 010 99", "é", "_", "%"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1500)] + [None, "", "a@b.c", "a@b.c"]
+    rows = [(None if i == 3 else i // 2, t, 0, "x") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row int, added string")
+    found = [(r.doc_id, [tuple(s) for s in r.base], [tuple(s) for s in r.spans]) for r in personal_data.find_personal_data(table).collect()]
+    key = lambda x: (x[0] is None, x[0] or 0, x[1])
+    assert sorted(((i, b) for i, b, _ in found), key=key) == sorted(((i, plain_personal_data(t)) for i, t, _, _ in rows), key=key)
+    for _, base, spans in found:
+        assert set(base) <= set(spans)
+        added = sorted((a, b) for k, a, b in set(spans) - set(base))
+        assert all(x[1] <= y[0] for x, y in zip(added, added[1:]))
+
+
+def test_personal_data_of_a_text_with_many_matches(spark):
+    # Made-up addresses, plain and disguised, and numbers.
+    text = " ".join(f"u{i}@host.org u{i} (at) host (dot) org, 10.0.0.{i % 300}" for i in range(20_000))
+    others = [f"mail a{i}@b.org and 10.0.0.{i}" for i in range(300)]
+    table = spark.createDataFrame(list(enumerate([text, *others])), "doc_id long, text string")
+    row = personal_data.find_personal_data(table).where("doc_id = 0").first()
+    assert [tuple(s) for s in row.base] == plain_personal_data(text)
+
+
 @pytest.mark.parametrize("learned", [10_000, 60])
 def test_personal_data_in_loose_forms(spark, monkeypatch, learned):
     monkeypatch.setattr(personal_data, "MAX_LEARNED", learned)
