@@ -68,7 +68,8 @@ def restore(token: str, model: np.ndarray, spaced: bool = False) -> str:
     """The likeliest plain reading of a disguised token, in lower case; empty if it has no letters.
 
     A token of letters that were written with spaces between them (``spaced``)
-    may hold several words, which the reading has spaces between.
+    may hold several words, which the reading has spaces between. Readings are
+    kept as chains of their parts, so the time grows with the token's length.
     """
     lattice: list[tuple[str, int]] = []
     for c in token.lower():
@@ -78,28 +79,39 @@ def restore(token: str, model: np.ndarray, spaced: bool = False) -> str:
             lattice[-1] = (c, lattice[-1][1] + 1)
         else:
             lattice.append((c, 1))
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for c, repeats in lattice:
         letters = [(c, 0.0)] if c.isalpha() else [(x, SUBSTITUTED) for x in LOOKALIKES[c]]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, read) in best.items():
             for x, cost in letters:
                 k = ord(x) - 96
                 once = score + cost + model[a, b, k]
-                ways = [((b, k), once + (REPEATED if repeats > 1 else 0.0), read + x)]
+                ways = [((b, k), once + (REPEATED if repeats > 1 else 0.0), (read, x))]
                 if repeats > 1:
                     twice = once + cost + model[b, k, k] + (REPEATED if repeats > 2 else 0.0)
-                    ways.append(((k, k), twice, read + x + x))
+                    ways.append(((k, k), twice, (read, x + x)))
                     if spaced:
                         apart = once + cost + model[b, k, 0] + model[k, 0, k] + (REPEATED if repeats > 2 else 0.0)
-                        ways.append(((0, k), apart, read + x + " " + x))
+                        ways.append(((0, k), apart, (read, x + " " + x)))
                 if spaced:  # a word may end after each letter
-                    ways += [((k, 0), s + model[a, k, 0], r + " ") for (a, k), s, r in ways]
+                    ways += [((k, 0), s + model[a, k, 0], (r, " ")) for (a, k), s, r in ways]
                 for state, s, r in ways:
                     if state not in following or s > following[state][0]:
                         following[state] = (s, r)
         best = following
-    return max((score + model[a, b, 0], read) for (a, b), (score, read) in best.items() if b or not lattice)[1]
+    ends = [(score + model[a, b, 0], read) for (a, b), (score, read) in best.items() if b or not lattice]
+    top = max(score for score, _ in ends)
+    return max(_joined(read) for score, read in ends if score == top)
+
+
+def _joined(chain: tuple) -> str:
+    """The text of a chain of parts, each a pair of the chain before it and its own letters."""
+    parts = []
+    while chain:
+        chain, part = chain
+        parts.append(part)
+    return "".join(reversed(parts))
 
 
 def _disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes, bool]]:

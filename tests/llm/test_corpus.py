@@ -409,3 +409,10 @@ def test_vector_links_are_found_with_small_buckets(spark, monkeypatch, axes):
     x, y = pairs_at(0.9001, 200)
     monkeypatch.setattr(vector_duplicates, "BUCKET_POINTS", 400 / 128**axes)
     assert linked_pairs(spark, x, y).mean() >= 0.99
+
+
+def test_a_long_token_is_restored_whole():
+    # A made-up token of a million characters, as encoded files have.
+    model = np.full((27, 27, 27), -3.0)
+    token = "ab1cd0" * 170_000
+    assert toxicity.restore(token, model) in ("abicdo" * 170_000, "ablcdo" * 170_000)
