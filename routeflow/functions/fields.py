@@ -135,3 +135,8 @@ def shared_rows(rows: DataFrame) -> DataFrame:
     computes once.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def read_zone(token: Column) -> Column:
+    """A zone as text: a number in plain decimal form, any other name as written."""
+    return F.coalesce(read_integer(token).cast("string"), token)

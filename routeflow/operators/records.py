@@ -56,6 +56,7 @@ _READERS = {
     "int": fx.read_int32,
     "double": fx.read_decimal,
     "string": lambda token: token,
+    "zone": fx.read_zone,
 }
 
 
@@ -95,7 +96,8 @@ def classify_lines(lines: DataFrame, value: str = "value", types: dict[str, str]
     type — and ``tail``, the verbatim text after the seventh comma.
     ``types`` overrides field types (see :func:`resolve_types`): a field
     read as ``string`` is kept verbatim and always reads, so for example
-    zones written as text become valid.
+    zones written as text become valid. ``zone`` does the same, but writes
+    numbers in plain decimal form.
 
     The line is cleaned and split once, and the typed fields are produced by
     a one-row ``inline`` generator. A filter on ``status`` therefore stays
