@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import fields as fx
+from ..session import bounded_broadcast
 
 
 def duplicate_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -20,9 +21,14 @@ def duplicate_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     exactly otherwise (case and white space matter); blank lines are left out,
     valid and rejected lines both count. Output: ``file, value, n_copies,
     first_line_no``.
+
+    Hashes of lines are counted first, so the text is shuffled only of lines
+    whose hash occurs again; these are then compared as they are.
     """
     cleaned = lines.select("file", "line_no", fx.clean_line(F.col(value)).alias("value"))
-    grouped = cleaned.where(~fx.is_blank(F.col("value"))).groupBy("file", "value")
+    filled = cleaned.where(~fx.is_blank(F.col("value"))).withColumn("hash", F.xxhash64("file", "value"))
+    again = filled.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("hash")
+    grouped = filled.join(bounded_broadcast(again), "hash", "left_semi").groupBy("file", "value")
     counted = grouped.agg(F.count(F.lit(1)).alias("n_copies"), F.min("line_no").alias("first_line_no"))
     return counted.where(F.col("n_copies") >= 2)
 
@@ -32,11 +38,12 @@ def route_key_conflicts(routes: DataFrame) -> DataFrame:
 
     Lines are compared as ``(abs_demand, pct_demand, n_node, tail)``; exact
     repeats of one line alone are not a conflict. Output adds ``n_lines`` and
-    ``n_distinct``.
+    ``n_distinct``. Two 64-bit hashes stand for each line, so no text is shuffled.
     """
     key = ["file", "o", "d", "uc", "route"]
-    line = F.struct("abs_demand", "pct_demand", "n_node", "tail")
-    per_line = routes.groupBy(*key, line.alias("_line")).agg(F.count(F.lit(1)).alias("_copies"))
+    line = ("abs_demand", "pct_demand", "n_node", "tail")
+    hashes = F.xxhash64(*line).alias("_hash"), F.xxhash64(F.lit(1), *line).alias("_other_hash")
+    per_line = routes.groupBy(*key, *hashes).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_line.groupBy(*key).agg(
         F.sum("_copies").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct")
     )
