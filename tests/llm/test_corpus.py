@@ -16,6 +16,7 @@ from routeflow.llm import (
     languages,
     mixing,
     personal_data,
+    queries,
     repeated_text,
     token_files,
     toxicity,
@@ -300,6 +301,20 @@ def test_personal_data_equals_plain_patterns(spark):
         assert all(x[1] <= y[0] for x, y in zip(added, added[1:]))
 
 
+def test_personal_data_columns(spark, tmp_path):
+    # The addresses and numbers are made up for this test.
+    texts = ["+1 555 010 9999 and é a@b.c", None, "", "1.2.3.4, x@y.z, 4111 1111 1111 1111", "1.2.3.4 1.2.3.5"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in queries.documents_personal_data(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        base = plain_personal_data(text)
+        listed = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in base)
+        assert [rows[i][f"n_{kind}"] for kind in personal_data.KINDS] == [sum(k == j for k, _, _ in base) for j in range(4)]
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(rows[i].spans.split(","))
+
+
 def test_personal_data_of_a_text_with_many_matches(spark):
     # Made-up addresses, plain and disguised, and numbers.
     text = " ".join(f"u{i}@host.org u{i} (at) host (dot) org, 10.0.0.{i % 300}" for i in range(20_000))
