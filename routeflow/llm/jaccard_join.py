@@ -12,7 +12,8 @@ set are one node from the start.
    share are at most the sum of their coordinates' minima, and boxes of
    points are bounded by their largest coordinates in the same way; pairs
    below the threshold's need are cut off, whole boxes at a time.
-3. What is left is verified on the sets themselves.
+3. What is left is compared place by place at a finer grain, inside the search
+   where the sets are not too large, and verified on the sets themselves.
 
 A large group of near copies would have a link for every pair. The first
 search therefore looks at each point's neighbours in its leaf only, and the
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +45,11 @@ BLOCK = 20_000  # points of a group that one task takes from one side
 FREQUENT = 0.001
 
 # Orders of shingles: by their value after these bits are flipped.
-MARKS = (0, 0x7333333333333333, 0x2AAAAAAAAAAAAAAA, 0x5A5A5A5A5A5A5A5A)
+MARKS = tuple((i << 60) + (i << 56) for i in range(8))
 
-# Sets of up to so many shingles are verified by 32 bits of each hash, of which
-# less than 0.004 agree by chance between two such sets; larger sets by all 64.
-NARROW = 4096
+# Finer points of up to so many bytes, those of sets below 65,536 shingles, go along
+# with each node into the search. Pairs of larger sets are told apart after it.
+CARRIED = 4096
 
 # Bits of the filter that tells which documents' sets are wanted.
 _WANTED_BITS = 1 << 26
@@ -59,19 +61,35 @@ def counts_of(shingles: np.ndarray) -> np.ndarray:
     return np.minimum(n, 65535).astype("<u2")
 
 
-def fine_counts_of(shingles: np.ndarray) -> np.ndarray:
-    """A finer point: a counter for every four to eight shingles, a power of two of them."""
-    places = 1 << max(2, int(len(shingles)).bit_length() - 3)
-    n = np.bincount((shingles >> np.uint64(32)).astype(np.int64) & (places - 1), minlength=places)
-    return np.minimum(n, 255).astype(np.uint8)
+def places_of(shingles: np.ndarray) -> np.ndarray:
+    """A finer point: which places hold a shingle.
+
+    Sets of under 512 shingles have at least four places for each, larger ones
+    2048 places or half as many as shingles.
+    """
+    bits = int(len(shingles)).bit_length()
+    places = 1 << max(3, min(bits + 2, max(11, bits - 1)))
+    taken = np.zeros(places, bool)
+    taken[(shingles >> np.uint64(32)).astype(np.int64) & (places - 1)] = True
+    return np.packbits(taken, bitorder="little")
 
 
-def fine_bound(a: np.ndarray, b: np.ndarray) -> int:
-    """Most shingles that two sets with these finer points can share."""
-    a, b = (np.where(x == 255, 1 << 24, x.astype(np.int64)) for x in (a, b))
-    small = min(len(a), len(b))
-    a, b = (x.reshape(-1, small).sum(axis=0) for x in (a, b))
-    return int(np.minimum(a, b).sum())
+def may_link(of_a: pa.Array, of_b: pa.Array, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets may link by their finer points; an empty point tells nothing.
+
+    Each place that only one of two sets has holds a shingle that they do not share.
+    """
+    ok = np.ones(len(of_a), bool)
+    width_a, width_b = (pc.binary_length(x).to_numpy(zero_copy_only=False) for x in (of_a, of_b))
+    for a, b in {(a, b) for a, b in zip(width_a.tolist(), width_b.tolist()) if a and b}:
+        pairs = np.flatnonzero((width_a == a) & (width_b == b))
+        step = max(1, (1 << 22) // (a + b))
+        for own in np.split(pairs, range(step, len(pairs), step)):
+            x, y = (np.frombuffer(b"".join(z.take(pa.array(own)).to_pylist()), np.uint8).reshape(len(own), -1, min(a, b)) for z in (of_a, of_b))
+            x, y = (np.bitwise_or.reduce(z, axis=1) for z in (x, y))  # the larger point, folded to the places of the smaller
+            shared = np.minimum(size_a[own] - np.bitwise_count(x & ~y).sum(axis=1), size_b[own] - np.bitwise_count(y & ~x).sum(axis=1))
+            ok[own] = (100 + percent) * shared >= percent * (size_a[own] + size_b[own])
+    return ok
 
 
 def _summaries(length: int):
@@ -84,7 +102,7 @@ def _summaries(length: int):
                 sizes.append(len(own))
                 nodes.append(node_of(own))
                 points.append(counts_of(own).tobytes())
-                fine.append(fine_counts_of(own).tobytes())
+                fine.append(places_of(own).tobytes())
                 all_sets.append(own)
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
@@ -280,7 +298,12 @@ def _search(percent: int, every: bool, one_in: int):
         own = early[a] | ((size[a] == size[b]) & early[b])  # the smaller set has the shingle among its first
         if every:
             own &= _here(rows, a, b)
-        a, b = node[a[own]], node[b[own]]
+        a, b = a[own], b[own]
+        if every:
+            fine = rows.column("fine").combine_chunks()
+            own = may_link(fine.take(pa.array(a)), fine.take(pa.array(b)), size[a], size[b], percent)
+            a, b = a[own], b[own]
+        a, b = node[a], node[b]
         found = np.stack([np.minimum(a, b), np.maximum(a, b)])
         if one_in > 1:
             with np.errstate(over="ignore"):
@@ -326,15 +349,18 @@ def _candidates(met: DataFrame, nodes: DataFrame, percent: int, every: bool, one
     search = _search(percent, every, one_in)
     blocks = F.floor((F.col("members") - 1) / BLOCK).cast("int") + 1
     own = F.pmod(F.xxhash64("node", "shingle"), blocks).cast("int")
-    marks = [c for c in nodes.columns if c.startswith("mark")]
-    rows = met.join(nodes.select("node", "size", "point", *marks), "node").withColumn("own", own)
+    more = [c for c in nodes.columns if c.startswith("mark")]
+    if every:
+        nodes = nodes.withColumn("fine", F.when(F.length("fine") <= CARRIED, F.col("fine")).otherwise(F.lit(b"")))
+        more.append("fine")
+    rows = met.join(nodes.select("node", "size", "point", *more), "node").withColumn("own", own)
     if every:  # each block meets each other block of its group
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     else:
         rows = rows.withColumn("other", F.col("own"))
     return (
         rows.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-        .select("shingle", "block_a", "block_b", "node", "early", "size", "point", "component", *marks)
+        .select("shingle", "block_a", "block_b", "node", "early", "size", "point", "component", *more)
         .repartition("shingle", "block_a", "block_b")
         .sortWithinPartitions("shingle", "block_a", "block_b")
         .mapInArrow(search, "a long, b long")
@@ -347,10 +373,8 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            need = percent * (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy())
-            fine = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())
-            bound = [fine_bound(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) for x, y in fine]
-            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.array(bound, np.int64) >= need))
+            size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(batch.column("of_a"), batch.column("of_b"), size_a, size_b, percent)))
 
     return (
         pairs.join(nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("fine").alias("of_a")), "a")
@@ -359,17 +383,9 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def pack_set(shingles: np.ndarray) -> bytes:
-    """A sorted set as bytes: the width of its hashes, and as many bits of each."""
-    narrow = len(shingles) <= NARROW
-    return b"\4" + (shingles >> np.uint64(32)).astype(np.uint32).tobytes() if narrow else b"\x08" + shingles.tobytes()
-
-
 def shared_shingles(x: bytes, y: bytes) -> tuple[int, int]:
-    """How many shingles two packed sets share, and how many either has."""
-    a, b = (np.frombuffer(z, np.dtype(f"u{z[0]}"), offset=1) for z in (x, y))
-    if x[0] != y[0]:
-        a, b = (z if z.itemsize == 4 else (z >> np.uint64(32)).astype(np.uint32) for z in (a, b))
+    """How many shingles two sorted sets share, and how many either has."""
+    a, b = (np.frombuffer(z, np.uint64) for z in (x, y))
     place = np.minimum(np.searchsorted(b, a), len(b) - 1)
     shared = int((b[place] == a).sum())
     return shared, len(a) + len(b) - shared
@@ -395,7 +411,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Packed sets of the nodes in ``wanted`` (node, doc_id).
+    """Sets of the nodes in ``wanted`` (node, doc_id).
 
     Documents are picked by a bit filter of fixed size while they are read,
     so their texts are not shuffled; the join drops what passed by chance.
@@ -414,7 +430,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             own = batch.filter(pa.array((shared.value[bit >> 3] >> (bit & 7)) & 1 == 1))
             sets = list(shingle_sets(own.column(1), length))
             yield pa.RecordBatch.from_arrays(
-                [own.column(0), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([pack_set(x) for x in sets], pa.binary())],
+                [own.column(0), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
                 ["doc_id", "node", "shingles"],
             )
 
@@ -432,8 +448,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     included; one row for each row of ``docs``. A text of fewer than
     ``length`` words has one shingle, the whole. A null or empty text has
     none and links with nothing. Rows that repeat a doc_id are compared like
-    others. Sets are compared by hashes of their shingles (see
-    :data:`NARROW`).
+    others. Sets are compared by 64-bit hashes of their shingles.
     """
     spark = docs.sparkSession
     small_batches(spark)

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from routeflow.llm import (
@@ -97,10 +98,28 @@ def test_tree_finds_every_pair_that_may_link():
     assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
+def test_finer_points_never_part_linked_sets():
+    """Pairs of sets of many sizes: what the finer points rule out has too few shared shingles."""
+    rng = np.random.default_rng(4)
+    pairs = []
+    for n in [1, 2, 9, 100, 500, 520, 5000, 9000]:
+        for shared in 0.0, 0.7, 0.85, 0.95, 1.0:
+            a = rng.integers(0, 1 << 63, n).astype(np.uint64)
+            other = rng.integers(0, 1 << 63, int(n * rng.uniform(0, 0.3))).astype(np.uint64)
+            pairs.append((np.unique(a), np.unique(np.r_[a[: int(shared * n)], other])))
+    pairs = [(a, b) for a, b in pairs if len(b)]
+    points = [pa.array([jaccard_join.places_of(x).tobytes() for x in side]) for side in zip(*pairs)]
+    sizes = [np.array([len(x) for x in side]) for side in zip(*pairs)]
+    kept = jaccard_join.may_link(*points, *sizes, 80)
+    linked = [100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for a, b in pairs]
+    assert any(linked) and not kept.all()
+    assert kept[np.array(linked)].all()
+
+
 @pytest.mark.parametrize("block", [7, 20_000])
 def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
-    monkeypatch.setattr(jaccard_join, "NARROW", 60)
+    monkeypatch.setattr(jaccard_join, "CARRIED", 64)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(90)]
     sets, rows = [], []
