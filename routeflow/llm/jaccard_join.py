@@ -47,8 +47,8 @@ FREQUENT = 0.001
 # Orders of shingles: by their value after these bits are flipped.
 MARKS = tuple((i << 60) + (i << 56) for i in range(8))
 
-# Finer points of up to so many bytes, those of sets below 65,536 shingles, go along
-# with each node into the search. Pairs of larger sets are told apart after it.
+# Finer points, folded, of up to so many bytes go along with each node into the
+# search: those of sets below 65,536 shingles. Pairs of larger sets are told apart after it.
 CARRIED = 4096
 
 # Bits of the filter that tells which documents' sets are wanted.
@@ -62,18 +62,19 @@ def counts_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def places_of(shingles: np.ndarray) -> np.ndarray:
-    """A finer point: which places hold a shingle.
-
-    Sets of under 512 shingles have at least four places for each, larger ones
-    2048 places or half as many as shingles.
-    """
-    bits = int(len(shingles)).bit_length()
-    places = 1 << max(3, min(bits + 2, max(11, bits - 1)))
+    """A finer point: which places hold a shingle, of four to eight places for each shingle."""
+    places = 1 << max(3, int(len(shingles)).bit_length() + 2)
     taken = np.zeros(places, bool)
     taken[(shingles >> np.uint64(32)).astype(np.int64) & (places - 1)] = True
     return np.packbits(taken, bitorder="little")
 
 
+def folded(point: np.ndarray) -> bytes | None:
+    """A large set's finer point with an eighth of its places, but at least 2048; None for a small set's."""
+    width = max(256, len(point) // 8)
+    return np.bitwise_or.reduce(point.reshape(-1, width), axis=0).tobytes() if len(point) > width else None
+
+
 def may_link(of_a: pa.Array, of_b: pa.Array, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sets may link by their finer points; an empty point tells nothing.
 
@@ -97,17 +98,19 @@ def _summaries(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, points, fine, all_sets = [], [], [], [], []
+            sizes, nodes, points, fine, brief, all_sets = [], [], [], [], [], []
             for own in shingle_sets(batch.column(1), length):
                 sizes.append(len(own))
                 nodes.append(node_of(own))
                 points.append(counts_of(own).tobytes())
-                fine.append(places_of(own).tobytes())
+                places = places_of(own)
+                fine.append(places.tobytes())
+                brief.append(folded(places))
                 all_sets.append(own)
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.array(fine, pa.binary()), pa.nulls(n, pa.int64())],
-                ["doc_id", "size", "node", "point", "fine", "seen"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()), pa.array(fine, pa.binary()), pa.array(brief, pa.binary()), pa.nulls(n, pa.int64())],
+                ["doc_id", "size", "node", "point", "fine", "brief", "seen"],
             )
             if not n:
                 continue
@@ -118,8 +121,8 @@ def _summaries(length: int):
             often = seen >= max(8, FREQUENT * n)
             k = int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.array(flat[starts[often]].view(np.int64)), pa.nulls(k, pa.binary()), pa.nulls(k, pa.binary()), pa.array(seen[often])],
-                ["doc_id", "size", "node", "point", "fine", "seen"],
+                [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.array(flat[starts[often]].view(np.int64)), *[pa.nulls(k, pa.binary())] * 3, pa.array(seen[often])],
+                ["doc_id", "size", "node", "point", "fine", "brief", "seen"],
             )
 
     return run
@@ -351,7 +354,8 @@ def _candidates(met: DataFrame, nodes: DataFrame, percent: int, every: bool, one
     own = F.pmod(F.xxhash64("node", "shingle"), blocks).cast("int")
     more = [c for c in nodes.columns if c.startswith("mark")]
     if every:
-        nodes = nodes.withColumn("fine", F.when(F.length("fine") <= CARRIED, F.col("fine")).otherwise(F.lit(b"")))
+        carried = F.coalesce("brief", "fine")
+        nodes = nodes.withColumn("fine", F.when(F.length(carried) <= CARRIED, carried).otherwise(F.lit(b"")))
         more.append("fine")
     rows = met.join(nodes.select("node", "size", "point", *more), "node").withColumn("own", own)
     if every:  # each block meets each other block of its group
@@ -455,7 +459,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     summaries = stored(
-        texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, fine binary, seen long"), "summaries"
+        texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, fine binary, brief binary, seen long"), "summaries"
     )
     documents = summaries.where("seen is null")
     frequent = (
@@ -467,7 +471,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     shared = spark.sparkContext.broadcast((names[order], seen[order]))
 
     nodes = documents.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("point").alias("point"), F.first("fine").alias("fine")
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("point").alias("point"), F.first("fine").alias("fine"), F.first("brief").alias("brief")
     )
     nodes = stored(nodes, "nodes")
     group = Window.partitionBy("shingle")

@@ -110,10 +110,12 @@ def test_finer_points_never_part_linked_sets():
     pairs = [(a, b) for a, b in pairs if len(b)]
     points = [pa.array([jaccard_join.places_of(x).tobytes() for x in side]) for side in zip(*pairs)]
     sizes = [np.array([len(x) for x in side]) for side in zip(*pairs)]
+    brief = [pa.array([jaccard_join.folded(jaccard_join.places_of(x)) or b"" for x in side]) for side in zip(*pairs)]
     kept = jaccard_join.may_link(*points, *sizes, 80)
     linked = [100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for a, b in pairs]
     assert any(linked) and not kept.all()
     assert kept[np.array(linked)].all()
+    assert jaccard_join.may_link(*brief, *sizes, 80)[np.array(linked)].all()
 
 
 @pytest.mark.parametrize("block", [7, 20_000])
