@@ -27,9 +27,14 @@ def _routes(spark: SparkSession, folder: str) -> DataFrame:
     return routes.parse_routes(tables.route_lines(spark, folder))
 
 
+def _spread_routes(spark: SparkSession, folder: str, name: str = "route_lines") -> DataFrame:
+    """Valid routes dealt over many tasks, for jobs that group their links or nodes."""
+    return routes.parse_routes(tables.spread_route_lines(spark, folder, name))
+
+
 def _links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every valid line, keyed by file and line number."""
-    return routes_to_links(_routes(spark, folder), keep=("file", "line_no"))
+    return routes_to_links(_spread_routes(spark, folder), keep=("file", "line_no"))
 
 
 def parse_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,13 +131,13 @@ COMPARED_RUNS = (("quenmoor_base", 2036, 41), ("quenmoor_ds1", 2036, 41))
 
 def link_flow_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Link loads of the two :data:`COMPARED_RUNS` with their difference, per time period."""
-    links = routes_to_links(routes.parse_routes(tables.route_lines(spark, folder, "run_lines")), keep=("file",))
+    links = routes_to_links(_spread_routes(spark, folder, "run_lines"), keep=("file",))
     return flows.link_flow_difference(links, tables.route_files(spark, folder, "run_files"), *COMPARED_RUNS)
 
 
 def turning_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Turning movements at every junction: traversals and demand per user class."""
-    return flows.turning_flows(_routes(spark, folder))
+    return flows.turning_flows(_spread_routes(spark, folder))
 
 
 def select_link_od(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,14 +164,14 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenario_link_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Link loads per scenario, forecast year and time period of the manifest."""
-    links = routes_to_links(_routes(spark, folder), keep=("file",))
+    links = routes_to_links(_spread_routes(spark, folder), keep=("file",))
     return flows.scenario_link_flows(links, tables.route_files(spark, folder))
 
 
 
 def node_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Demand through each network node per user class, over every valid route."""
-    return flows.node_throughput(nodes_to_long(routes.node_sequence(_routes(spark, folder))))
+    return flows.node_throughput(nodes_to_long(routes.node_sequence(_spread_routes(spark, folder))))
 
 
 def zone_trip_ends(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,18 @@ def test_reading_lines_never_shuffles_and_takes_any_folder_name(spark, tmp_path)
     lines = route_lines(spark, folder)
     assert "Exchange" not in plan_text(lines)
     assert lines.count() == 50
+
+
+def test_lines_of_one_row_group_are_grouped_by_many_tasks(spark, tmp_path):
+    from routeflow.plans import route_jobs
+
+    rows = [(f"{i % 3}.csv", i, line) for i, line in enumerate(SAMPLE_LINES * 20)]
+    for name in ("route_lines", "run_lines"):
+        spark.createDataFrame(rows, "file string, line_no long, value string").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")  # so that a few lines count as a large table
+    try:
+        for found in (route_jobs._links(spark, str(tmp_path)), route_jobs._spread_routes(spark, str(tmp_path), "run_lines")):
+            assert found.groupBy(F.spark_partition_id()).count().count() > 1
+    finally:
+        spark.conf.unset(smallest)
