@@ -77,7 +77,7 @@ def test_reading_lines_never_shuffles_and_takes_any_folder_name(spark, tmp_path)
 
 
 def test_lines_of_one_row_group_are_grouped_by_many_tasks(spark, tmp_path):
-    from routeflow.plans import route_jobs
+    from routeflow.plans import route_jobs, study_jobs
 
     rows = [(f"{i % 3}.csv", i, line) for i, line in enumerate(SAMPLE_LINES * 20)]
     for name in ("route_lines", "run_lines"):
@@ -85,7 +85,7 @@ def test_lines_of_one_row_group_are_grouped_by_many_tasks(spark, tmp_path):
     smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     spark.conf.set(smallest, "1b")  # so that a few lines count as a large table
     try:
-        for found in (route_jobs._links(spark, str(tmp_path)), route_jobs._spread_routes(spark, str(tmp_path), "run_lines")):
+        for found in (route_jobs._links(spark, str(tmp_path)), study_jobs._routes(spark, str(tmp_path), "run_lines")):
             assert found.groupBy(F.spark_partition_id()).count().count() > 1
     finally:
         spark.conf.unset(smallest)
