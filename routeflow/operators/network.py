@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import bounded_broadcast, stored
 
-# Links of the largest network that is handed whole to each task: about 100 bytes each while it is indexed.
+# Most links, besides those into zones, that are handed whole to each task: about 100 bytes each while they are indexed.
 SEARCH_LINKS = 5_000_000
 
 
@@ -30,61 +30,86 @@ def zone_nodes(routes: DataFrame) -> DataFrame:
 
 
 class _Network:
-    """Links by number of their from-node, to search from one node at a time."""
+    """Links between nodes by number, to search from one node at a time along or against them."""
 
     def __init__(self, links: pd.DataFrame, zones: pd.Series):
         codes, names = pd.factorize(pd.concat([links["a"], links["b"]], ignore_index=True))
         self.index = pd.Index(names)
         a, b = codes[: len(links)], codes[len(links) :]
-        self.after = b[np.argsort(a, kind="stable")].astype(np.int32)
-        self.first = np.r_[0, np.cumsum(np.bincount(a, minlength=len(names)))]
+        self.along, self.against = self._by_node(a, b), self._by_node(b, a)
         self.zone = self.index.isin(zones)
 
-    def fewest(self, source: str, targets: list[str]) -> np.ndarray:
-        """Links on the shortest way to each target, -1 where there is none."""
-        start, *wanted = self.index.get_indexer([source, *targets])
-        wanted = np.array(wanted)
+    def _by_node(self, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the links of each node begin in the second array, which holds their other ends."""
+        return np.r_[0, np.cumsum(np.bincount(here, minlength=len(self.index)))], there[np.argsort(here, kind="stable")].astype(np.int32)
+
+    def fewest(self, node: str, others: list[str], before: list[str] | None = None) -> np.ndarray:
+        """Links on the shortest way from ``node`` to each of ``others``, -1 where there is none.
+
+        With ``before``, the nodes that have a link to ``node``, it is the way from each of ``others`` to ``node``.
+        """
+        first, beside = self.along if before is None else self.against
+        wanted = self.index.get_indexer(others)
         links = np.full(len(self.index) + 1, -1, np.int32)  # the last entry stands for nodes outside the network
-        if start >= 0:
-            links[start] = 0
-        reached, n = np.array([start] if start >= 0 else [], np.int64), 0
-        while len(reached) and (links[wanted] < 0).any():
+        if before is None:
+            start = self.index.get_indexer([node])[0]
+            reached = np.unique(beside[first[start] : first[start + 1]]) if start >= 0 else np.array([], np.int64)
+        else:
+            reached = self.index.get_indexer(before)
+            reached = reached[reached >= 0]
+        n = 1
+        links[reached] = n
+        reached = reached[~self.zone[reached]]
+        inside = wanted[wanted >= 0]
+        while len(reached) and (links[inside] < 0).any():
             n += 1
-            sizes = self.first[reached + 1] - self.first[reached]
-            place = np.arange(sizes.sum()) + np.repeat(self.first[reached] - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
-            following = self.after[place]
+            sizes = first[reached + 1] - first[reached]
+            place = np.arange(sizes.sum()) + np.repeat(first[reached] - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+            following = beside[place]
             following = np.unique(following[links[following] < 0])
             links[following] = n
             reached = following[~self.zone[following]]
-        return np.where(np.array(targets, object) == source, 0, links[wanted])
+        others = pd.Index(others, dtype=object)
+        found = np.where(others.isin(before or []), 1, links[wanted])
+        return np.where(others == node, 0, found)
 
 
 def fewest_links(pairs: DataFrame, network: DataFrame, zones: DataFrame, search_links: int = SEARCH_LINKS) -> DataFrame:
     """Fewest links from ``source`` to ``target`` for each distinct pair; null where there is no way.
 
-    A way may start and end at a zone, but not pass through one. The network
-    of a country fits every task, so up to ``search_links`` links it is
-    broadcast, and each task searches outwards from its own sources until all
-    their targets are reached. A larger network is searched by joins, one for
-    each link of the way (see :func:`fewest_links_by_joins`).
+    A way may start and end at a zone, but not pass through one. So a link into
+    a zone only matters to trips that end there. Those links can outnumber the
+    roads many times over, and go with their zone, from which the search runs
+    backwards. The other links, the roads of a country, fit every task: up to
+    ``search_links`` of them are broadcast, and each task searches from its own
+    nodes until all that are asked for are reached. A larger network is
+    searched by joins, one for each link of the way (see
+    :func:`fewest_links_by_joins`).
     """
     spark = pairs.sparkSession
-    network = stored(network, "network")
-    if network.count() > search_links:
+    network, zones = stored(network, "network"), stored(zones.distinct(), "zones")
+    ends = zones.select(F.col("node").alias("b"))
+    roads = network.join(ends, "b", "left_anti").select("a", "b")
+    if roads.count() > search_links:
         return fewest_links_by_joins(pairs, network, zones)
-    known = spark.sparkContext.broadcast(_Network(network.toPandas(), zones.toPandas()["node"]))
+    known = spark.sparkContext.broadcast(_Network(roads.toPandas(), zones.toPandas()["node"]))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for source, targets in zip(frame["source"], frame["targets"]):
-                found = known.value.fewest(source, list(targets))
-                yield pd.DataFrame({"source": source, "target": targets, "fewest_links": pd.array(found, "Int32").copy()}).assign(
-                    fewest_links=lambda x: x["fewest_links"].where(x["fewest_links"] >= 0)
-                )
-
-    by_source = pairs.distinct().groupBy("source").agg(F.collect_list("target").alias("targets"))
+            for node, others, before in zip(frame["node"], frame["others"], frame["before"]):
+                found = known.value.fewest(node, list(others), None if before is None else list(before))
+                here, there = ("source", "target") if before is None else ("target", "source")
+                rows = pd.DataFrame({here: node, there: others, "fewest_links": pd.array(found, "Int32").copy()})
+                yield rows.assign(fewest_links=lambda x: x["fewest_links"].where(x["fewest_links"] >= 0))[["source", "target", "fewest_links"]]
+
+    asked = stored(pairs.distinct(), "pairs")
+    to_zones = asked.join(ends, F.col("target") == F.col("b"), "left_semi").groupBy(F.col("target").alias("node")).agg(F.collect_list("source").alias("others"))
+    into_zones = network.join(ends, "b", "left_semi").groupBy(F.col("b").alias("node")).agg(F.collect_list("a").alias("before"))
+    backwards = to_zones.join(into_zones, "node", "left").select("node", "others", F.coalesce("before", F.array().cast("array<string>")).alias("before"))
+    forwards = asked.join(ends, F.col("target") == F.col("b"), "left_anti").groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("others"))
+    searches = backwards.unionByName(forwards.withColumn("before", F.lit(None).cast("array<string>")))
     tasks = 4 * spark.sparkContext.defaultParallelism
-    return by_source.repartition(tasks, "source").mapInPandas(search, "source string, target string, fewest_links int")
+    return searches.repartition(tasks, "node").mapInPandas(search, "source string, target string, fewest_links int")
 
 
 def fewest_links_by_joins(pairs: DataFrame, network: DataFrame, zones: DataFrame) -> DataFrame:

@@ -163,6 +163,16 @@ def test_fewest_links_equal_plain_search(spark, search_links):
     assert {(r.source, r.target): r.fewest_links for r in got.collect()} == {(a, b): fewest(ways, int(a), int(b)) for a, b in pairs}
 
 
+def test_links_into_zones_do_not_count_as_roads(spark, monkeypatch):
+    monkeypatch.setattr(network, "fewest_links_by_joins", None)
+    ways = [(a, a + 1) for a in range(100, 110)] + [(a, z) for a in range(100, 111) for z in ZONES] + [(1, 100), (1, 2)]
+    links = spark.createDataFrame([(str(a), str(b)) for a, b in ways], "a string, b string")
+    zones = spark.createDataFrame([(str(z),) for z in ZONES], "node string")
+    pairs = [(a, b) for a in (1, 2, 104) for b in (1, 2, 3, 100, 110)]
+    got = network.fewest_links(spark.createDataFrame([(str(a), str(b)) for a, b in pairs], "source string, target string"), links, zones, 11)
+    assert {(int(r.source), int(r.target)): r.fewest_links for r in got.collect()} == {pair: fewest(ways, *pair) for pair in pairs}
+
+
 def test_detours_of_routes(spark):
     found = parsed(spark, [
         route_line([1, 100, 101, 102, 2]), route_line([1, 100, 102, 2]), route_line([1, 100, 1]), route_line([1, 3, 2]),
