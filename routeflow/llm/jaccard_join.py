@@ -40,9 +40,11 @@ LEAF = 16  # points of a leaf, and branches of each box above
 ORDERS = 10  # of the points in the leaves that the first search looks at
 BLOCK = 20_000  # points of a group that one task takes from one side
 
-# A shingle in more than this share of documents comes last in the order of
-# rarity. There are at most 1 / share times the mean set size of them.
-FREQUENT = 0.001
+# Shingles that so many documents of one batch have are counted, and at most so
+# many of them, the most frequent, come last in the order of rarity. The bar is
+# not a share of all documents: groups would grow with it, and pairs with their square.
+REPEATED = 3
+RANKED = 1 << 20
 
 # Orders of shingles: by their value after these bits are flipped.
 MARKS = tuple((i << 60) + (i << 56) for i in range(8))
@@ -118,7 +120,7 @@ def _summaries(length: int):
             flat.sort()
             starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]]) if len(flat) else np.zeros(0, np.int64)
             seen = np.diff(np.r_[starts, len(flat)])
-            often = seen >= max(8, FREQUENT * n)
+            often = seen >= REPEATED
             k = int(often.sum())
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.array(flat[starts[often]].view(np.int64)), *[pa.nulls(k, pa.binary())] * 3, pa.array(seen[often])],
@@ -147,6 +149,18 @@ def _rarest(shingles: np.ndarray, frequent: np.ndarray, seen: np.ndarray, percen
     return shingles[order[: n - shared + 1]], n - shared_by_larger + 1
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Sums of ``seen`` per node, those from the lowest power of two on that at most ``most`` nodes reach."""
+    total = stored(counts.groupBy("node").agg(F.sum("seen").alias("seen")), "frequent")
+    least, reached = 0, 0
+    for bits, n in sorted(total.groupBy(F.length(F.bin("seen"))).count().collect(), reverse=True):
+        reached += n
+        if reached > most:
+            least = 1 << bits
+            break
+    return total.where(F.col("seen") >= least)
+
+
 def _group_keys(length: int, percent: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, seen = shared.value
@@ -462,10 +476,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         texts.mapInArrow(_summaries(length), "doc_id long, size long, node long, point binary, fine binary, brief binary, seen long"), "summaries"
     )
     documents = summaries.where("seen is null")
-    frequent = (
-        summaries.where("seen is not null").groupBy("node").agg(F.sum("seen").alias("seen"))
-        .where(F.col("seen") >= FREQUENT * documents.count()).toArrow()
-    )
+    frequent = most_frequent(summaries.where("seen is not null").select("node", "seen"), RANKED).toArrow()
     names, seen = frequent.column(0).to_numpy().view(np.uint64), frequent.column(1).to_numpy()
     order = np.argsort(names)
     shared = spark.sparkContext.broadcast((names[order], seen[order]))

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from routeflow.llm import (
@@ -118,6 +119,22 @@ def test_finer_points_never_part_linked_sets():
     assert jaccard_join.may_link(*brief, *sizes, 80)[np.array(linked)].all()
 
 
+def test_shingles_of_a_few_documents_are_counted():
+    passage = "a passage of five words"
+    texts = [f"{passage} {i}" for i in range(4)] + [f"other words in text {i}" for i in range(2)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], ["doc_id", "text"])
+    counted = pa.Table.from_batches(jaccard_join._summaries(5)(iter([batch]))).filter(pa.compute.field("seen").is_valid())
+    (shingle,) = next(jaccard_join.shingle_sets(pa.array([passage]), 5)).view(np.int64)
+    assert counted.select(["node", "seen"]).to_pylist() == [{"node": shingle, "seen": 4}]
+
+
+@pytest.mark.parametrize(("most", "kept"), [(1, set()), (2, {3, 4}), (3, {2, 3, 4}), (4, {1, 2, 3, 4})])
+def test_most_frequent_shingles_are_bounded_in_number(spark, most, kept):
+    counts = spark.createDataFrame([(1, 1), (1, 2), (2, 4), (3, 9), (4, 5), (4, 3)], "node long, seen long")
+    found = {r.node: r.seen for r in jaccard_join.most_frequent(counts, most).collect()}
+    assert found == {node: {1: 3, 2: 4, 3: 9, 4: 8}[node] for node in kept}
+
+
 @pytest.mark.parametrize("block", [7, 20_000])
 def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
