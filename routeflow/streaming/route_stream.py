@@ -32,6 +32,10 @@ STREAM_QUARANTINE_SCHEMA = f"{QUARANTINE_SCHEMA}, batch_id BIGINT"
 # the limit is set beyond any real delay.
 MAX_FILE_AGE = "36500d"
 
+# Lines next to each other in a file that stay together, as a power of two, when a
+# micro-batch is dealt out: columns that hardly change along a file still compress.
+LINES_TOGETHER_BITS = 10
+
 
 def watch_route_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming lines ``(file, split_start, value)`` of files arriving under ``folder``.
@@ -55,10 +59,17 @@ def write_micro_batch(out: str, compression: str = "zstd"):
     The batch is a plain DataFrame over whole files, so its lines are
     numbered within it: row ids are taken once, in the single scan of the
     batch that writes links, rejects and line positions together.
+
+    The scan gives some tasks many times the lines of others: it packs small
+    files by their number rather than their content, and a gzip file stays
+    whole. So the lines are dealt out evenly before they are turned into
+    links, which is most of the work; adaptive execution keeps a small batch
+    in few tasks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("split_row", F.monotonically_increasing_id())
+        lines = lines.repartition(F.shiftright("split_row", LINES_TOGETHER_BITS))
         write_ingest(lines, f"{out}/rows/batch_id={batch_id}", f"{out}/rejects/batch_id={batch_id}", compression)
 
     return write

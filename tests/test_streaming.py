@@ -47,3 +47,23 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     write(batch, 0)
     links = route_stream.read_stream_links(spark, str(tmp_path / "out"))
     assert bag(links.select(*LINK_COLUMNS).collect()) == bag(SAMPLE_LINKS)
+
+
+def test_lines_of_one_packed_file_are_written_by_many_tasks(spark, tmp_path):
+    n = 20_000
+    write_text(str(tmp_path / "in/a.csv.gz"), [f"1,2,3,{i},1.0,100,2,{i},7," for i in range(n)] + ["no route"], gz=True)
+    batch = spark.read.text(str(tmp_path / "in")).selectExpr(
+        "'a.csv.gz' AS file", "_metadata.file_block_start AS split_start", "value"
+    )
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = spark.conf.get(least)
+    spark.conf.set(least, "1KB")
+    try:
+        route_stream.write_micro_batch(str(tmp_path / "out"))(batch, 0)
+    finally:
+        spark.conf.set(least, previous)
+    links = spark.read.parquet(str(tmp_path / "out/rows")).where("outcome = 'link' AND `order` = 1")
+    sizes = [r["count"] for r in links.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == n and max(sizes) <= n / 2
+    rejects = route_stream.read_stream_quarantine(spark, str(tmp_path / "out")).collect()
+    assert [(r.file, r.line_no, r.value) for r in rejects] == [("a.csv.gz", n + 1, "no route")]
